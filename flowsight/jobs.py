@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.plans import clean as C
+from flowsight.plans import patterns as T
+from flowsight.plans import profile as P
 from flowsight.plans import queries as Q
 from flowsight.sources import catalog as K
 from flowsight.sources.flows import load_raw_dir, table_path
@@ -178,4 +180,54 @@ def proto_service_category_matrix(spark: SparkSession, data_dir: str) -> DataFra
     return Q.proto_service_category_matrix(flows(spark, data_dir))
 
 
-_ = F  # functions are used by jobs added below
+
+
+# ---------------------------------------------------------------- profile and patterns
+
+
+def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.raw_profile(load_raw_dir(spark, data_dir))
+
+
+def categorical_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.categorical_value_counts(load_raw_dir(spark, data_dir))
+
+
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.describe_numeric(load_raw_dir(spark, data_dir))
+
+
+def log_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.log_histograms(load_raw_dir(spark, data_dir))
+
+
+def category_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.category_medians(flows(spark, data_dir))
+
+
+def category_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.category_box_summary(flows(spark, data_dir))
+
+
+def proto_group_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.proto_group_crosstab(flows(spark, data_dir))
+
+
+def chi_square_independence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.chi_square_independence(flows(spark, data_dir))
+
+
+def mann_whitney_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.mann_whitney_tests(flows(spark, data_dir))
+
+
+def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.spearman_matrix(flows(spark, data_dir))
+
+
+def label_correlates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.label_correlates(T.spearman_matrix(flows(spark, data_dir)))
+
+
+def skewed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.skewed_features(flows(spark, data_dir))
