@@ -12,12 +12,18 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsight.ml.sampling import holdout
 from flowsight.plans import clean as C
+from flowsight.plans import database as DB
+from flowsight.plans import hosts as H
+from flowsight.plans import risk as R
 from flowsight.plans import patterns as T
 from flowsight.plans import profile as P
 from flowsight.plans import queries as Q
+from flowsight.session import scratch_path
 from flowsight.sources import catalog as K
-from flowsight.sources.flows import load_raw_dir, table_path
+from flowsight.sources import files as FI
+from flowsight.sources.flows import load_raw_dir, read_flow_file, table_path
 
 _CACHE: dict[tuple, DataFrame] = {}
 
@@ -231,3 +237,58 @@ def label_correlates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skewed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.skewed_features(flows(spark, data_dir))
+
+
+# ---------------------------------------------------------------- hosts, time, sketches
+
+
+def source_host_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.source_host_summary(flows(spark, data_dir))
+
+
+def hourly_attack_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.hourly_attack_trend(flows(spark, data_dir))
+
+
+def approx_peers_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.approx_peers_per_host(flows(spark, data_dir))
+
+
+def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.approx_rate_quantiles(flows(spark, data_dir))
+
+
+# ---------------------------------------------------------------- database, files, splits
+
+
+def rule_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.rule_thresholds(flows(spark, data_dir))
+
+
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    attack_types = K.read_attack_types(spark, table_path(data_dir, "attack_types"))
+    return DB.check_constraints(flows(spark, data_dir), attack_types)
+
+
+def build_flow_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the three tables into a fresh folder under the checkpoint location and reconcile."""
+    return DB.build_flow_database(flows(spark, data_dir), dim(spark, data_dir), scratch_path(spark, "flow_db"))
+
+
+def merge_flow_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the training file, the test file, then the test file again (a re-delivery)."""
+    target = scratch_path(spark, "flows_keyed")
+    keys = ["split", "id"]
+    DB.merge_into(target, read_flow_file(spark, table_path(data_dir, "flow_train"), "train"), keys)
+    test = read_flow_file(spark, table_path(data_dir, "flow_test"), "test")
+    DB.merge_into(target, test, keys)
+    return DB.merge_into(target, test, keys)
+
+
+def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FI.file_inventory(spark, [table_path(data_dir, "flow_train"), table_path(data_dir, "flow_test")])
+
+
+def normal_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    normal = flows(spark, data_dir).where((F.col("split") == "train") & (F.col("label") == 0))
+    return holdout(normal.select("flow_id")).select("flow_id", "part")

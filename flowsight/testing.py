@@ -22,12 +22,15 @@ def duckdb_views(data_dir: str, tables: Iterable[str] = TABLES):
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v).to_pydatetime()
+    if getattr(v, "ndim", 0) == 0 and hasattr(v, "item"):
+        v = v.item()
+        return None if isinstance(v, float) and math.isnan(v) else v
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return tuple(v.tolist())
     if isinstance(v, list):
@@ -42,8 +45,8 @@ def _sort_key(row):
     for v in row:
         if v is None:
             out.append((0, ""))
-        elif isinstance(v, float):
-            out.append((1, f"{v:.6g}"))
+        elif isinstance(v, (int, float)) and not isinstance(v, bool):
+            out.append((1, f"{float(v):.6g}"))
         else:
             out.append((2, str(v)))
     return out
