@@ -76,7 +76,7 @@ def load_raw_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.cleaning_report(raw_flows(spark, data_dir))
+    return C.cleaning_report(load_raw_dir(spark, data_dir), flows(spark, data_dir))
 
 
 def cleaning_summary_by_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,27 +30,35 @@ def to_long(df: DataFrame, cols: list[str], keep: list[str], name: str = "column
 def chi_square(df: DataFrame, a: str, b: str, weight: str | None = None) -> DataFrame:
     """Chi-square test of independence of ``a`` and ``b`` with Cramer's V.
 
-    Empty cells count through the identity: the expected counts of all cells sum to n, so
-    the empty cells add n minus the expected counts of the observed cells.  Yates'
+    One aggregation builds the observed cells; margins come from windows over the cells
+    table (one row per observed pair).  Empty cells count through the identity that the
+    expected counts of all cells sum to n, so the empty cells add n minus the expected
+    counts of the observed cells and no cross product of the margins is formed.  Yates'
     continuity correction applies only at one degree of freedom (a 2 x 2 table, where all
-    cells share the same |o - e|).  No cross product of the margins is formed.
+    cells share the same |o - e|).
     """
     w = F.col(weight) if weight else F.lit(1)
     cells = df.groupBy(a, b).agg(F.sum(w).cast("double").alias("o"))
-    rows = cells.groupBy(a).agg(F.sum("o").alias("r"))
-    cols = cells.groupBy(b).agg(F.sum("o").alias("c"))
-    marg = rows.agg(
-        F.sum("r").alias("n"), F.count(F.lit(1)).alias("nr"), F.sum(1.0 / F.col("r")).alias("inv_r")
-    ).crossJoin(cols.agg(F.count(F.lit(1)).alias("nc"), F.sum(1.0 / F.col("c")).alias("inv_c")))
+    by_a, by_b = Window.partitionBy(a), Window.partitionBy(b)
+    c2 = cells.select(
+        a, b, "o",
+        F.sum("o").over(by_a).alias("r"),
+        F.sum("o").over(by_b).alias("c"),
+        F.count(F.lit(1)).over(by_a).alias("m_a"),
+        F.count(F.lit(1)).over(by_b).alias("m_b"),
+        F.sum("o").over(Window.partitionBy()).alias("n"),
+    )
     e = F.col("r") * F.col("c") / F.col("n")
-    obs = (
-        cells.join(rows, a)
-        .join(cols, b)
-        .crossJoin(F.broadcast(marg.select("n")))
-        .select((F.pow(F.col("o") - e, 2) / e).alias("t"), e.alias("e"), F.abs(F.col("o") - e).alias("d"))
-        .agg(F.sum("t").alias("s_t"), F.sum("e").alias("s_e"), F.max("d").alias("d"))
+    res = c2.agg(
+        F.sum(F.pow(F.col("o") - e, 2) / e).alias("s_t"),
+        F.sum(e).alias("s_e"),
+        F.max(F.abs(F.col("o") - e)).alias("d"),
+        F.first("n").alias("n"),
+        F.count_distinct(a).alias("nr"),
+        F.count_distinct(b).alias("nc"),
+        F.sum(1.0 / F.col("r") / F.col("m_a")).alias("inv_r"),
+        F.sum(1.0 / F.col("c") / F.col("m_b")).alias("inv_c"),
     )
-    res = obs.crossJoin(marg)
     dof = (F.col("nr") - 1) * (F.col("nc") - 1)
     plain = F.col("s_t") + (F.col("n") - F.col("s_e"))
     yates = F.pow(F.greatest(F.col("d") - 0.5, F.lit(0.0)), 2) * F.col("n") * F.col("inv_r") * F.col("inv_c")
@@ -109,43 +117,74 @@ def mann_whitney(df: DataFrame, cols: list[str], label: str = "label") -> DataFr
     )
 
 
-def spearman(df: DataFrame, cols: list[str], key: str) -> DataFrame:
+# Rank tables up to this many rows in total (all columns) are broadcast.
+BROADCAST_RANK_ROWS = 500_000
+
+
+def spearman(df: DataFrame, cols: list[str], key: str, broadcast_rows: int | None = None) -> DataFrame:
     """Spearman correlation of every ordered pair of ``cols`` over rows with no nulls in them.
 
-    ``key`` must identify rows uniquely.  Each column's values are ranked exactly (ties
-    share the mean rank) over distinct values; ranks return to rows by a join on
-    (column, value), which AQE splits when one value is hot; rows are re-assembled by
-    ``key`` and Pearson correlations of the ranks come from one aggregation.
+    Each column's values are ranked exactly over distinct values (ties share the mean
+    rank) in one aggregation over all columns.  When the rank tables are small (counted)
+    they travel as one broadcast row of value-to-rank maps, looked up per row with no
+    shuffle of the rows.  Otherwise rows are unpivoted, joined to their
+    ranks on (column, value) -- AQE splits a hot value -- and re-assembled by ``key``
+    (which must be unique).  Pearson correlations of the ranks come from one aggregation.
     """
+    limit = BROADCAST_RANK_ROWS if broadcast_rows is None else broadcast_rows
     complete = df.where(reduce(lambda x, y: x & y, [F.col(c).isNotNull() for c in cols]))
     long = to_long(complete, cols, [key])
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("t"))
     ranks = average_ranks(per_value, "value", weight="t", keys=["column_name"]).drop("t")
-    ranked = long.join(ranks, ["column_name", "value"])
-    wide = ranked.groupBy(key).pivot("column_name", cols).agg(F.first("avg_rank"))
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    corr = wide.agg(*[F.corr(a, b).alias(f"{i}") for i, (a, b) in enumerate(pairs)])
-    stack = ", ".join(f"'{a}', '{b}', `{i}`" for i, (a, b) in enumerate(pairs))
-    half = corr.selectExpr(f"stack({len(pairs)}, {stack}) as (col_a, col_b, rho)")
-    half = half.withColumn("rho", F.when(F.isnan("rho"), None).otherwise(F.col("rho")))
-    return half.unionByName(half.select(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "rho"))
+    n_ranks = ranks.count() if limit > 0 else None
+    if n_ranks is not None and n_ranks <= limit:
+        # One row holding a value -> rank map per column, broadcast to every task.
+        maps = ranks.groupBy().pivot("column_name", cols).agg(
+            F.map_from_entries(F.collect_list(F.struct("value", "avg_rank")))
+        )
+        wide = complete.crossJoin(F.broadcast(maps.select(*[F.col(c).alias(f"_m_{c}") for c in cols]))).select(
+            *[F.element_at(F.col(f"_m_{c}"), F.col(c).cast("double") + F.lit(0.0)).alias(c) for c in cols]
+        )
+    else:
+        ranked = long.join(ranks, ["column_name", "value"])
+        wide = ranked.groupBy(key).pivot("column_name", cols).agg(F.first("avg_rank"))
+    return pearson_pairs(wide, cols)
+
+
+def pearson_pairs(wide: DataFrame, cols: list[str]) -> DataFrame:
+    """Pearson correlation of every ordered pair of ``cols`` (null where a column is constant).
+
+    The Gram matrix is accumulated by MLlib's tree aggregation; only the small
+    correlation matrix reaches the driver.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    vec = VectorAssembler(inputCols=cols, outputCol="_vec").transform(wide.select(*cols)).select("_vec")
+    m = Correlation.corr(vec, "_vec", "pearson").first()[0].toArray()
+    rows = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            if i != j:
+                v = float(m[i, j])
+                rows.append((a, b, None if v != v else v))
+    return wide.sparkSession.createDataFrame(rows, "col_a string, col_b string, rho double")
 
 
 def sample_skewness(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Per column: bias-corrected sample skewness G1 and minimum, in one aggregation.
+    """Per column: bias-corrected sample skewness G1 and minimum.
 
-    G1 = g1 x sqrt(n(n-1)) / (n-2); a constant column has skewness 0; fewer than three
-    values give null.
+    The columns are unpivoted so that one small aggregation per column runs inside
+    generated code.  G1 = g1 x sqrt(n(n-1)) / (n-2); a constant column has skewness 0;
+    fewer than three values give null.
     """
-    aggs = []
-    for i, c in enumerate(cols):
-        v = F.col(c).cast("double")
-        aggs += [F.skewness(v).alias(f"g{i}"), F.count(v).alias(f"n{i}"), F.min(v).alias(f"m{i}"), F.stddev_pop(v).alias(f"s{i}")]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, c in enumerate(cols):
-        n = F.col(f"n{i}").cast("double")
-        g = F.when(F.col(f"s{i}") == 0, F.lit(0.0)).otherwise(F.col(f"g{i}"))
-        skew = F.when(n >= 3, g * F.sqrt(n * (n - 1)) / (n - 2))
-        rows.append(F.struct(F.lit(c).alias("column_name"), skew.alias("skew"), F.col(f"m{i}").alias("min_value")))
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    long = to_long(df, cols, []).where(F.col("value").isNotNull())
+    agg = long.groupBy("column_name").agg(
+        F.skewness("value").alias("g"),
+        F.count("value").cast("double").alias("n"),
+        F.min("value").alias("min_value"),
+        F.stddev_pop("value").alias("s"),
+    )
+    n = F.col("n")
+    g = F.when(F.col("s") == 0, F.lit(0.0)).otherwise(F.col("g"))
+    return agg.select("column_name", F.when(n >= 3, g * F.sqrt(n * (n - 1)) / (n - 2)).alias("skew"), "min_value")

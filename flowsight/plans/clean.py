@@ -215,17 +215,25 @@ REPORT_STEPS = [
 ]
 
 
-def cleaning_report(raw: DataFrame) -> DataFrame:
+def cleaning_report(raw: DataFrame, clean: DataFrame | None = None) -> DataFrame:
     """One row per cleaning step: rows affected, rows before and after (never dropped).
 
-    All counts come from one aggregation over the audited clean frame.
+    Value-level indicators come from one pass over the raw rows; duplicate and overlap
+    counts from the clean table (built here when not given).
     """
-    audited = clean_flows(raw, audit=True)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for step, col in REPORT_STEPS:
-        expr = F.lit(0) if col is None else F.sum(F.col(col).cast("int"))
-        aggs.append(F.coalesce(expr, F.lit(0)).cast("bigint").alias(step))
-    wide = audited.agg(*aggs)
+    clean = clean if clean is not None else clean_flows(raw)
+    std = standardise(raw, audit=True)
+    row_level = dict(REPORT_STEPS)
+    from_raw = [s for s, c in REPORT_STEPS if c and c not in ("is_duplicate", "in_both_splits")]
+    a = std.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.coalesce(F.sum(F.col(row_level[s]).cast("int")), F.lit(0)).cast("bigint").alias(s) for s in from_raw],
+    )
+    b = clean.agg(
+        F.coalesce(F.sum("is_duplicate"), F.lit(0)).cast("bigint").alias("duplicates_within_split"),
+        F.coalesce(F.sum("in_both_splits"), F.lit(0)).cast("bigint").alias("train_test_overlap"),
+    )
+    wide = a.crossJoin(b).select("*", *[F.lit(0).cast("bigint").alias(s) for s, c in REPORT_STEPS if c is None])
     stack = ", ".join(f"'{s}', `{s}`" for s, _ in REPORT_STEPS)
     return wide.selectExpr(f"stack({len(REPORT_STEPS)}, {stack}) as (step, affected)", "_rows").select(
         "step",
