@@ -186,6 +186,10 @@ def proto_service_category_matrix(spark: SparkSession, data_dir: str) -> DataFra
     return Q.proto_service_category_matrix(flows(spark, data_dir))
 
 
+def duration_bins_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.duration_bins_by_category(flows(spark, data_dir))
+
+
 
 
 # ---------------------------------------------------------------- profile and patterns

@@ -375,3 +375,25 @@ def proto_service_category_matrix(flows: DataFrame) -> DataFrame:
 def share(num, den):
     """Plain ratio helper re-exported for jobs that need unrounded shares."""
     return safe_div(num, den, 0.0)
+
+
+def duration_bins_by_category(flows: DataFrame) -> DataFrame:
+    """Flows per right-closed duration bin and attack category, with the bin's attack rate.
+
+    One aggregation on (bin, category) carries the label sum; the per-bin rate is a
+    window over the at most 7 x categories aggregated rows.
+    """
+    from flowsight.functions import dur_bin_right, dur_bin_right_label
+
+    agg = flows.groupBy(dur_bin_right().alias("bin_order"), "attack_cat").agg(
+        F.count(F.lit(1)).alias("flows"), F.sum("label").alias("attacks")
+    )
+    w = Window.partitionBy("bin_order")
+    rate = round_half_up(F.sum("attacks").over(w) * 100.0 / F.sum("flows").over(w), 2)
+    return agg.select(
+        dur_bin_right_label(F.col("bin_order")).alias("dur_bin"),
+        F.col("bin_order").cast("int").alias("bin_order"),
+        "attack_cat",
+        "flows",
+        rate.cast("double").alias("bin_attack_rate_pct"),
+    )
