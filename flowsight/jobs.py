@@ -296,3 +296,129 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def normal_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     normal = flows(spark, data_dir).where((F.col("split") == "train") & (F.col("label") == 0))
     return holdout(normal.select("flow_id")).select("flow_id", "part")
+
+
+# ---------------------------------------------------------------- models
+
+_MODELS: dict[tuple, object] = {}
+
+
+def _memo(spark: SparkSession, data_dir: str, what: str, build):
+    k = _key(spark, data_dir, what)
+    if k not in _MODELS:
+        _MODELS[k] = build()
+    return _MODELS[k]
+
+
+def _split(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return flows(spark, data_dir).where(F.col("split") == name)
+
+
+def feature_spec(spark: SparkSession, data_dir: str):
+    """Feature preprocessing fitted on the clean training rows (once per session and folder)."""
+    from flowsight.ml.features import fit_features
+
+    return _memo(spark, data_dir, "features", lambda: fit_features(_split(spark, data_dir, "train")))
+
+
+def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both splits as (flow_id, split, label, attack_cat, features), written as a table."""
+    from flowsight.ml.features import transform
+    from flowsight.sources.tables import write_table
+
+    spec = feature_spec(spark, data_dir)
+    out = transform(flows(spark, data_dir), spec, ["flow_id", "split", "label", "attack_cat"])
+    return write_table(out, scratch_path(spark, "feature_matrix"))
+
+
+def binary_models(spark: SparkSession, data_dir: str):
+    from flowsight.ml.supervised import train_binary
+
+    return _memo(
+        spark,
+        data_dir,
+        "binary",
+        lambda: train_binary(
+            _split(spark, data_dir, "train"), _split(spark, data_dir, "test"), feature_spec(spark, data_dir),
+            scratch_path(spark, "binary_models"),
+        ),
+    )
+
+
+def multiclass_models(spark: SparkSession, data_dir: str):
+    from flowsight.ml.supervised import train_multiclass
+
+    classes = [r[0] for r in dim(spark, data_dir).select("attack_cat").orderBy("attack_cat").collect()]
+    return _memo(
+        spark,
+        data_dir,
+        "multiclass",
+        lambda: train_multiclass(
+            _split(spark, data_dir, "train"), _split(spark, data_dir, "test"), feature_spec(spark, data_dir), classes,
+            scratch_path(spark, "multiclass_models"),
+        ),
+    )
+
+
+def anomaly_models(spark: SparkSession, data_dir: str):
+    from flowsight.ml.anomaly import anomaly_scores as fit_and_score
+
+    return _memo(
+        spark,
+        data_dir,
+        "anomaly",
+        lambda: fit_and_score(
+            _split(spark, data_dir, "train"), _split(spark, data_dir, "test"), feature_spec(spark, data_dir),
+            scratch_path(spark, "anomaly_models"),
+        ),
+    )
+
+
+def train_binary_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return binary_models(spark, data_dir).predictions
+
+
+def binary_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return binary_models(spark, data_dir).metrics
+
+
+def train_multiclass_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return multiclass_models(spark, data_dir).predictions
+
+
+def multiclass_class_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return multiclass_models(spark, data_dir).reports
+
+
+def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly_models(spark, data_dir)[0]
+
+
+def anomaly_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly_models(spark, data_dir)[1]
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity importances of the chosen tree-ensemble models (top 20 named, others 0).
+
+    When a chosen model is not a tree ensemble, its task's random forest is reported.
+    """
+    from flowsight.ml.supervised import feature_importances
+
+    names = feature_spec(spark, data_dir).names
+    rows = []
+    for task, res in (("binary", binary_models(spark, data_dir)), ("multiclass", multiclass_models(spark, data_dir))):
+        trees = [f for f in res.candidates if hasattr(f.model, "featureImportances")]
+        chosen = res.best if res.best in trees else (trees[0] if trees else None)
+        if chosen is not None:
+            rows += [(task, chosen.kind, f, v, r) for f, v, r in feature_importances(chosen.model, names)]
+    return spark.createDataFrame(rows, "task string, model string, feature string, importance double, rank int")
+
+
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average-precision drop of the chosen binary model per shuffled numeric feature."""
+    from flowsight.ml.supervised import permutation_importance as perm
+
+    res = binary_models(spark, data_dir)
+    spec = feature_spec(spark, data_dir)
+    return perm(res.best.model, _split(spark, data_dir, "test"), spec, spec.numeric)

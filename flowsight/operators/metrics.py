@@ -72,6 +72,20 @@ def average_precision(df: DataFrame, score: str, label: str = "label") -> DataFr
     return agg.select(F.when(F.col("_p") > 0, F.col("_num") / F.col("_p")).alias("average_precision"))
 
 
+def average_precision_by(df: DataFrame, score: str, label: str, keys: list[str]) -> DataFrame:
+    """``average_precision`` for every group of ``keys`` in one job."""
+    base = df.select(
+        *keys,
+        F.col(score).cast("double").alias("_s"),
+        (F.col(label) == 1).cast("bigint").alias("_pos"),
+        (F.col(label) != 1).cast("bigint").alias("_neg"),
+    )
+    cum = cumulative_by_value(base, "_s", ["_pos", "_neg"], keys=keys, descending=True)
+    prec = F.col("_pos_upto") / (F.col("_pos_upto") + F.col("_neg_upto"))
+    agg = cum.groupBy(*keys).agg(F.sum(F.col("_pos") * prec).alias("_num"), F.sum("_pos").alias("_p"))
+    return agg.select(*keys, F.when(F.col("_p") > 0, F.col("_num") / F.col("_p")).alias("average_precision"))
+
+
 def curve_points(df: DataFrame, score: str, label: str = "label") -> DataFrame:
     """ROC and precision-recall points at every distinct score threshold, with prevalence."""
     cum = cumulative_by_value(_counts(df, score, label), "_s", ["_pos", "_neg"], descending=True)
