@@ -422,3 +422,16 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     res = binary_models(spark, data_dir)
     spec = feature_spec(spark, data_dir)
     return perm(res.best.model, _split(spark, data_dir, "test"), spec, spec.numeric)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_window_attack_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both splits into ten-minute window counts per service (fresh sink and checkpoint)."""
+    from flowsight.streaming.windows import run_window_counts
+
+    base = scratch_path(spark, "window_counts")
+    return run_window_counts(
+        spark, table_path(data_dir, "flow_train"), table_path(data_dir, "flow_test"), f"{base}/table", f"{base}/checkpoint"
+    )
