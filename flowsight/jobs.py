@@ -435,3 +435,52 @@ def stream_window_attack_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return run_window_counts(
         spark, table_path(data_dir, "flow_train"), table_path(data_dir, "flow_test"), f"{base}/table", f"{base}/checkpoint"
     )
+
+
+# ---------------------------------------------------------------- risk from the trained models
+
+# KPI items that these tables cannot provide.
+UNAVAILABLE_KPIS = ["Daily trend", "Geolocation of sources"]
+
+
+def model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binary and category predictions of the chosen models, one row per test flow."""
+    b = binary_models(spark, data_dir).predictions
+    m = multiclass_models(spark, data_dir).predictions
+    return b.join(m, "flow_id")
+
+
+def flow_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk rows of every clean test flow scored from the trained detectors and classifiers."""
+    from flowsight.sources.tables import write_table
+
+    def build():
+        test = _split(spark, data_dir, "test")
+        risk = R.score_risk(
+            test, anomaly_scores(spark, data_dir), model_predictions(spark, data_dir),
+            R.rule_thresholds(flows(spark, data_dir)), dim(spark, data_dir),
+        )
+        written = write_table(risk, scratch_path(spark, "model_flow_risk"))
+        R.check_no_rows_lost(test, written)
+        return written
+
+    return _memo(spark, data_dir, "flow_risk", build)
+
+
+def kpi_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from flowsight.plans.kpis import kpi_table as build
+
+    return build(
+        flows(spark, data_dir), flow_risk(spark, data_dir), binary_model_metrics(spark, data_dir),
+        multiclass_class_reports(spark, data_dir), anomaly_model_metrics(spark, data_dir), UNAVAILABLE_KPIS,
+    )
+
+
+def recommendation_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    from flowsight.plans.kpis import recommendation_evidence as build
+
+    mc = multiclass_models(spark, data_dir)
+    return build(
+        flows(spark, data_dir), flow_risk(spark, data_dir), binary_models(spark, data_dir).predictions,
+        anomaly_scores(spark, data_dir), mc.reports, mc.best.kind,
+    )
