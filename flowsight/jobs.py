@@ -62,10 +62,13 @@ def dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release(spark: SparkSession | None = None) -> None:
-    """Unpersist every cached table (of one session, or all)."""
+    """Unpersist every cached table and forget fitted models (of one session, or all)."""
     for k in list(_CACHE):
         if spark is None or k[0] == spark.sparkContext.applicationId:
             _CACHE.pop(k).unpersist()
+    for k in list(_MODELS):
+        if spark is None or k[0] == spark.sparkContext.applicationId:
+            _MODELS.pop(k)
 
 
 # ---------------------------------------------------------------- loading and cleaning
@@ -232,11 +235,12 @@ def mann_whitney_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.spearman_matrix(flows(spark, data_dir))
+    """Spearman matrix (a few hundred rows, computed once per session and folder)."""
+    return _cached(spark, data_dir, "spearman", lambda: T.spearman_matrix(flows(spark, data_dir)))
 
 
 def label_correlates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.label_correlates(T.spearman_matrix(flows(spark, data_dir)))
+    return T.label_correlates(spearman_matrix(spark, data_dir))
 
 
 def skewed_features(spark: SparkSession, data_dir: str) -> DataFrame:

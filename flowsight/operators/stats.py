@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -136,6 +137,7 @@ def spearman(df: DataFrame, cols: list[str], key: str, broadcast_rows: int | Non
     long = to_long(complete, cols, [key])
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("t"))
     ranks = average_ranks(per_value, "value", weight="t", keys=["column_name"]).drop("t")
+    ranks = ranks.persist(StorageLevel.MEMORY_AND_DISK)
     n_ranks = ranks.count() if limit > 0 else None
     if n_ranks is not None and n_ranks <= limit:
         # One row holding a value -> rank map per column, broadcast to every task.
@@ -148,7 +150,9 @@ def spearman(df: DataFrame, cols: list[str], key: str, broadcast_rows: int | Non
     else:
         ranked = long.join(ranks, ["column_name", "value"])
         wide = ranked.groupBy(key).pivot("column_name", cols).agg(F.first("avg_rank"))
-    return pearson_pairs(wide, cols)
+    out = pearson_pairs(wide, cols)
+    ranks.unpersist()
+    return out
 
 
 def pearson_pairs(wide: DataFrame, cols: list[str]) -> DataFrame:
