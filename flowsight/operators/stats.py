@@ -127,7 +127,7 @@ def spearman(df: DataFrame, cols: list[str], key: str, broadcast_rows: int | Non
 
     Each column's values are ranked exactly over distinct values (ties share the mean
     rank) in one aggregation over all columns.  When the rank tables are small (counted)
-    they travel as one broadcast row of value-to-rank maps, looked up per row with no
+    each column's table is broadcast and hash-joined to the rows in place, with no
     shuffle of the rows.  Otherwise rows are unpivoted, joined to their
     ranks on (column, value) -- AQE splits a hot value -- and re-assembled by ``key``
     (which must be unique).  Pearson correlations of the ranks come from one aggregation.
@@ -140,13 +140,13 @@ def spearman(df: DataFrame, cols: list[str], key: str, broadcast_rows: int | Non
     ranks = ranks.persist(StorageLevel.MEMORY_AND_DISK)
     n_ranks = ranks.count() if limit > 0 else None
     if n_ranks is not None and n_ranks <= limit:
-        # One row holding a value -> rank map per column, broadcast to every task.
-        maps = ranks.groupBy().pivot("column_name", cols).agg(
-            F.map_from_entries(F.collect_list(F.struct("value", "avg_rank")))
-        )
-        wide = complete.crossJoin(F.broadcast(maps.select(*[F.col(c).alias(f"_m_{c}") for c in cols]))).select(
-            *[F.element_at(F.col(f"_m_{c}"), F.col(c).cast("double") + F.lit(0.0)).alias(c) for c in cols]
-        )
+        # Each column's value -> rank table is small (counted): one broadcast hash join
+        # per column attaches the ranks to the rows in place, with no shuffle of the rows.
+        wide = complete.select(*[F.col(c).cast("double").alias(c) for c in cols])
+        for i, c in enumerate(cols):
+            table = ranks.where(F.col("column_name") == c).select(F.col("value").alias(f"_v{i}"), F.col("avg_rank").alias(f"_r{i}"))
+            wide = wide.join(F.broadcast(table), F.col(c) == F.col(f"_v{i}"), "left").drop(f"_v{i}")
+        wide = wide.select(*[F.col(f"_r{i}").alias(c) for i, c in enumerate(cols)])
     else:
         ranked = long.join(ranks, ["column_name", "value"])
         wide = ranked.groupBy(key).pivot("column_name", cols).agg(F.first("avg_rank"))
