@@ -488,3 +488,36 @@ def recommendation_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
         flows(spark, data_dir), flow_risk(spark, data_dir), binary_models(spark, data_dir).predictions,
         anomaly_scores(spark, data_dir), mc.reports, mc.best.kind,
     )
+
+
+def service_category_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    classes = [r[0] for r in dim(spark, data_dir).select("attack_cat").orderBy("attack_cat").collect()]
+    return Q.service_category_crosstab(flows(spark, data_dir), classes)
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per candidate model of the three families, with the figures each family uses."""
+    b = binary_model_metrics(spark, data_dir).select(
+        F.lit("binary").alias("family"), "model", "average_precision", "roc_auc", "recall", "fpr", "precision",
+        F.lit(None).cast("double").alias("macro_f1"), "accuracy",
+    )
+    rep = multiclass_class_reports(spark, data_dir)
+    m = (
+        rep.groupBy("model")
+        .agg(
+            F.max(F.when(F.col("class_name") == "macro avg", F.col("f1"))).alias("macro_f1"),
+            F.max(F.when(F.col("class_name") == "macro avg", F.col("recall"))).alias("recall"),
+            F.max(F.when(F.col("class_name") == "macro avg", F.col("precision"))).alias("precision"),
+            F.max(F.when(F.col("class_name") == "accuracy", F.col("f1"))).alias("accuracy"),
+        )
+        .select(
+            F.lit("multiclass").alias("family"), "model", F.lit(None).cast("double").alias("average_precision"),
+            F.lit(None).cast("double").alias("roc_auc"), "recall", F.lit(None).cast("double").alias("fpr"), "precision",
+            "macro_f1", "accuracy",
+        )
+    )
+    a = anomaly_model_metrics(spark, data_dir).select(
+        F.lit("anomaly").alias("family"), "model", "average_precision", "roc_auc", "recall", "fpr", "precision",
+        F.lit(None).cast("double").alias("macro_f1"), F.lit(None).cast("double").alias("accuracy"),
+    )
+    return b.unionByName(m).unionByName(a)

@@ -397,3 +397,15 @@ def duration_bins_by_category(flows: DataFrame) -> DataFrame:
         "flows",
         rate.cast("double").alias("bin_attack_rate_pct"),
     )
+
+
+def service_category_crosstab(flows: DataFrame, classes: list[str]) -> DataFrame:
+    """Flows per service (rows) and attack category (one column per class, fixed order).
+
+    The class list comes from the attack-type dimension, so the pivot needs no pass to
+    discover its values; absent combinations are 0.  Rows carry their total.
+    """
+    wide = flows.groupBy("service").pivot("attack_cat", classes).agg(F.count(F.lit(1)))
+    cols = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c.lower()) for c in classes]
+    out = wide.select("service", *cols)
+    return out.withColumn("total", sum((F.col(c.lower()) for c in classes), F.lit(0)).cast("bigint"))
