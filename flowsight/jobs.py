@@ -521,3 +521,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("double").alias("macro_f1"), F.lit(None).cast("double").alias("accuracy"),
     )
     return b.unionByName(m).unionByName(a)
+
+
+def duration_bin_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.duration_bin_traffic(flows(spark, data_dir))

@@ -409,3 +409,22 @@ def service_category_crosstab(flows: DataFrame, classes: list[str]) -> DataFrame
     cols = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c.lower()) for c in classes]
     out = wide.select("service", *cols)
     return out.withColumn("total", sum((F.col(c.lower()) for c in classes), F.lit(0)).cast("bigint"))
+
+
+def duration_bin_traffic(flows: DataFrame) -> DataFrame:
+    """Normal and attack flows per right-closed duration bin, all seven bins present.
+
+    The bin dimension is a seven-row literal table, so empty bins show zeros.
+    """
+    from flowsight.functions import DUR_BINS_RIGHT, dur_bin_right, dur_bin_right_label
+
+    agg = flows.groupBy(dur_bin_right().alias("bin_order")).agg(
+        F.count_if(F.col("label") == 0).alias("normal_flows"), F.count_if(F.col("label") == 1).alias("attack_flows")
+    )
+    bins = flows.sparkSession.range(len(DUR_BINS_RIGHT)).select(F.col("id").cast("int").alias("bin_order"))
+    return bins.join(F.broadcast(agg), "bin_order", "left").select(
+        dur_bin_right_label(F.col("bin_order")).alias("dur_bin"),
+        "bin_order",
+        F.coalesce("normal_flows", F.lit(0)).cast("bigint").alias("normal_flows"),
+        F.coalesce("attack_flows", F.lit(0)).cast("bigint").alias("attack_flows"),
+    )
