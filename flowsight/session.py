@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "flowsight") -> SparkSession:
@@ -30,12 +31,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "flows
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Only when the setting is absent (a developer laptop, a test) a fresh temporary folder
-    is created and registered, so that ``checkpoint()`` and written intermediate tables
-    always have a home.
+    When the setting is absent, a local session gets a fresh temporary folder; on a cluster
+    the call fails, because executors would each write to their own disk.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
         d = tempfile.mkdtemp(prefix="flowsight-ckpt-")
         spark.conf.set("spark.checkpoint.dir", d)
     if not spark.sparkContext.getCheckpointDir():
@@ -44,16 +47,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A unique sub-folder of the checkpoint folder for an intermediate table."""
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/flowsight/{name}-{os.getpid()}-{next(_counter)}"
+    """A new sub-folder name under the checkpoint folder for an intermediate table."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/flowsight/{name}-{uuid.uuid4().hex}"
 
 
-def _count():
-    i = 0
-    while True:
-        i += 1
-        yield i
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint folder and read back.
 
-
-_counter = _count()
+    Later steps start from these files: a lost executor recomputes nothing upstream, and
+    two uses of the table see the same rows.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
