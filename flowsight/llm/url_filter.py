@@ -61,7 +61,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     best = F.max(F.struct(F.length("rule"), "host_length", "rule_verdict", "rule")).alias("best")
     judged = saved(matches.groupBy("url").agg(best).select("url", "best.rule", "best.rule_verdict"), "judged-urls")
     return (
-        pages.join(judged, "url", "left")
+        pages.join(judged.hint("merge"), "url", "left")
         .withColumns({"host": F.coalesce(host, F.lit("")), "path": F.coalesce(path, F.lit(""))})
         .withColumn("verdict", F.coalesce("rule_verdict", F.lit(otherwise)))
         .drop("rule_verdict")
