@@ -7,6 +7,7 @@ score of its share, so the second phase collects all such entries, and the third
 their scores exactly and ranks them.
 
 Queries and vectors are packed into blocks, and each pair of blocks is one matrix product.
+The blocks of either side are dealt into lanes, and each pair of lanes is a task.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from flowsight.session import saved
 
 SLICES = 2
 _QUERY_BLOCK, _VECTOR_BLOCK = 512, 4096
+_LANE_ROWS = 8192
 
 
 def integer_vectors(df: DataFrame, scale: int = 64) -> DataFrame:
@@ -42,8 +44,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     fewer than ``k`` others all are returned.  Vectors of another length than the query's
     are no candidates.  Scores are exact as long as they fit 64 bits.
     """
-    pairs = _blocks(queries, _QUERY_BLOCK, "q").join(_blocks(vectors, _VECTOR_BLOCK, "c"), F.col("q_dim") == F.col("c_dim"))
-    pairs = pairs.drop("q_dim", "c_dim")
+    pairs = _pairs(queries, vectors)
     schema = "query_id bigint, vec_id bigint, score bigint"
 
     def best_partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,8 +58,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     gathered = pairs.mapInArrow(best_partial, schema)
     cutoffs = _ranked(gathered, k).filter(F.col("rank") == k).select("query_id", F.col("score").alias("cutoff"))
     cutoffs = saved(cutoffs, "cutoffs")
-    with_cutoff = _blocks(queries.join(cutoffs, F.col("id") == F.col("query_id"), "left").drop("query_id"), _QUERY_BLOCK, "q")
-    pairs = with_cutoff.join(_blocks(vectors, _VECTOR_BLOCK, "c"), F.col("q_dim") == F.col("c_dim")).drop("q_dim", "c_dim")
+    pairs = _pairs(queries.join(cutoffs, F.col("id") == F.col("query_id"), "left").drop("query_id"), vectors)
 
     def sufficient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for q_ids, c_ids, parts, total, cutoff in _products(batches, True):
@@ -69,8 +69,21 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     return _ranked(pairs.mapInArrow(sufficient, schema), k).select("query_id", "rank", "vec_id", "score")
 
 
+def _pairs(queries: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Every block of queries beside every block of vectors of the same length."""
+    q_lanes, c_lanes = (1 + rows.count() // _LANE_ROWS for rows in (queries, vectors))
+    own = lambda ids, lanes: F.pmod(F.xxhash64(ids), F.lit(lanes)).cast("int")
+    every = lambda lanes: F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+    keys = ["dim", "q_lane", "c_lane"]
+    q = _blocks(queries, _QUERY_BLOCK, "q").withColumn("q_lane", own("q_ids", q_lanes)).withColumn("c_lane", every(c_lanes))
+    c = _blocks(vectors, _VECTOR_BLOCK, "c").withColumn("c_lane", own("c_ids", c_lanes)).withColumn("q_lane", every(q_lanes))
+    # A fixed number of partitions keeps small but laborious blocks from being put together.
+    tasks = q_lanes * c_lanes
+    return q.repartition(tasks, *keys).join(c.repartition(tasks, *keys), keys).drop(*keys)
+
+
 def _blocks(rows: DataFrame, size: int, prefix: str) -> DataFrame:
-    """Rows packed as (dim, ids, v, cutoff) with at most ``size`` vectors of one length each."""
+    """Rows packed as dim, ids, v and any cutoff, with at most ``size`` vectors of one length each."""
     has_cutoff = "cutoff" in rows.columns
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,8 +97,8 @@ def _blocks(rows: DataFrame, size: int, prefix: str) -> DataFrame:
                     values += [part.column("cutoff").fill_null(-(2**63)).to_numpy().tobytes()] if has_cutoff else []
                     yield pa.record_batch([pa.array([dim], pa.int32()), *(pa.array([x], pa.binary()) for x in values)], names)
 
-    names = [f"{prefix}_{x}" for x in ("dim", "ids", "v", "cutoff")[: 3 + has_cutoff]]
-    schema = ", ".join(f"{n} {'int' if n.endswith('dim') else 'binary'}" for n in names)
+    names = ["dim", *(f"{prefix}_{x}" for x in ("ids", "v", "cutoff")[: 2 + has_cutoff])]
+    schema = ", ".join(f"{n} {'int' if n == 'dim' else 'binary'}" for n in names)
     return rows.withColumn("dim", F.size("v")).mapInArrow(pack, schema)
 
 
