@@ -1,7 +1,7 @@
 """Removal of template lines that recur across documents.
 
 Lines go through a tree of fixed depth, as log parsers build it: first by number of tokens,
-then by the leading tokens, with numbers masked.  In a leaf, tokens that few documents have
+then by the leading tokens, with numbers masked.  Tokens stand between single spaces.  In a leaf, tokens that few documents have
 at their position are variable fields.  A template is what stays constant; when it recurs in
 enough documents, its lines are boilerplate.
 
@@ -18,7 +18,6 @@ from flowsight.session import saved
 
 DEPTH = 3
 MIN_DOCUMENTS = 10
-_SPACE = "[ \\t\\x0B\\f\\r]+"
 
 
 def drop_template_lines(
@@ -36,15 +35,19 @@ def drop_template_lines(
     stays null.  An extra column named n_dropped is replaced.
     """
     docs = docs.drop("n_dropped")
-    text_key = F.xxhash64("text").alias("text_key")
     split = F.split("text", "\n", -1)
-    hashes = F.transform(split, lambda x: F.xxhash64(x))
-    lines = docs.filter("text is not null").select(
-        "doc_id", text_key, F.xxhash64(F.array_min(hashes), F.array_max(hashes)).alias("document"), F.posexplode(split).alias("at", "line")
+    hashes = F.transform(F.split("text", "\n", -1), lambda x: F.xxhash64(x))
+    parsed = docs.filter("text is not null").select(
+        "doc_id",
+        F.xxhash64("text").alias("text_key"),
+        F.xxhash64(F.array_min(hashes), F.array_max(hashes)).alias("document"),
+        F.split(F.regexp_replace("text", "[0-9]+", "#"), "\n", -1).alias("lines"),
     )
-    line = F.regexp_replace(F.regexp_replace(F.btrim("line", F.lit(" \t\x0b\f\r")), _SPACE, " "), "[0-9]+", "#")
+    # The whole text is hashed and masked before the lines part, not once for each line.
+    lines = parsed.select("doc_id", "text_key", "document", F.posexplode("lines").alias("at", "line"))
+    lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\x0b\f\r")))
     n = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    lines = lines.withColumn("line", line).withColumn("n", n).filter(F.col("n").between(*tokens))
+    lines = lines.withColumn("n", n).filter(F.col("n").between(*tokens))
     lines = lines.withColumn("leaf", F.xxhash64("n", F.substring_index("line", " ", DEPTH)))
 
     leaves = lines.groupBy("leaf").agg(_documents(), F.count("*").alias("rows"))
