@@ -49,8 +49,8 @@ def sketch_bits(df: DataFrame, keys_per_byte: float, most: int) -> int:
     return min(most, max(SLICE_BITS, math.ceil(math.log2(8 * size * keys_per_byte + 1))))
 
 
-def build_sketch(df: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], bits: int) -> RepeatSketch:
-    """Count the keys that ``keys_of`` finds in each block of text of ``df``.
+def build_sketch(df: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], bits: int, columns: list[str] | None = None) -> RepeatSketch:
+    """Count the keys that ``keys_of`` finds in each block of text, and other ``columns``, of ``df``.
 
     The result has 2^(bits - 2) bytes whatever the size of the table, so it can be sent to
     every worker.  A table with more keys than cells only lets more single keys pass.
@@ -72,7 +72,7 @@ def build_sketch(df: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray],
         return pd.DataFrame({"slice": slices["slice"][:1], "cells": [np.packbits(counts > 1, bitorder="little").tobytes()]})
 
     schema = "slice int, cells binary"
-    merged = df.select("text").mapInArrow(partial, schema).groupBy("slice").applyInPandas(merge, schema)
+    merged = df.select(*(columns or ["text"])).mapInArrow(partial, schema).groupBy("slice").applyInPandas(merge, schema)
     cells = np.zeros((len(_FACTORS) << bits) >> 3, np.uint8)
     width = (1 << SLICE_BITS) >> 3
     for row in merged.collect():  # at most one row of 8 KB for each slice

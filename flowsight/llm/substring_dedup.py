@@ -12,7 +12,7 @@ the estimate of an anchor is never below the count of any window that has it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import compress
 
 import numpy as np
@@ -21,14 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowsight.llm.repeat_sketch import build_sketch, sketch_bits
-from flowsight.llm.words import offsets, text_blocks, window_hashes, within_rows, word_hashes
+from flowsight.llm.repeat_sketch import RepeatSketch, build_sketch, sketch_bits
+from flowsight.llm.words import mix, offsets, text_blocks, window_hashes, within_rows, word_hashes
 from flowsight.session import saved
 
 WINDOW = 13
 _GRAM = 7
 _KEYS_PER_BYTE = 0.045
 _SECOND_FACTOR = 0xA0761D6478BD642F
+_ALL = -1  # in place of window positions: every window of the text
 
 
 def remove_repeated_passages(docs: DataFrame, most_sketch_bits: int = 28) -> DataFrame:
@@ -43,34 +44,38 @@ def remove_repeated_passages(docs: DataFrame, most_sketch_bits: int = 28) -> Dat
     neither lose words nor take any from others.  Rows that share a doc_id do not take words
     from each other.  Clashing extra columns n_words, n_removed and kept_text are replaced.
     """
-    keyed = docs.withColumn("_key", F.shiftright(F.xxhash64("text"), 32).cast("int"))
+    keyed = docs.withColumn("_key", F.xxhash64("text"))
     texts = keyed.filter("text is not null and doc_id is not null").select("doc_id", "_key", "text")
-    sketch = build_sketch(texts, _anchor_keys, sketch_bits(texts, _KEYS_PER_BYTE, most_sketch_bits))
+    sketch = build_sketch(texts, _sketch_keys, sketch_bits(texts, _KEYS_PER_BYTE, most_sketch_bits), ["_key", "text"])
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
 
-    def suspicious(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            words, first = word_hashes(block.column("text"))
-            at = np.flatnonzero(within_rows(first, WINDOW))
-            at = at[shared.value.maybe_repeated(_anchors(words)[at])]
-            row = np.searchsorted(first, at, "right") - 1
-            key = block.column("_key").to_numpy()[row].astype(np.int64)
-            yield pa.record_batch(
-                [
-                    pa.array(block.column("doc_id").to_numpy()[row]),
-                    pa.array(key << 32 | at - first[row]),
-                    pa.array(window_hashes(words, WINDOW)[at].view(np.int64)),
-                    pa.array((window_hashes(words, WINDOW, _SECOND_FACTOR)[at] >> np.uint64(33)).astype(np.int32)),
-                ],
-                ["doc_id", "place", "hash", "check"],
-            )
-
-    windows = saved(texts.mapInArrow(suspicious, "doc_id bigint, place bigint, hash bigint, check int"), "windows")
+    def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value.maybe_repeated(_text_keys(batch))))
+
+    def windows_of(distinct: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in text_blocks(batches):
+                if not distinct:
+                    block = block.filter(pa.array(~shared.value.maybe_repeated(_text_keys(block))))
+                yield _suspicious_windows(block, shared.value)
+
+        return run
+
+    # A text that may have copies is compared once, for the copy with the smallest id.
+    copied = saved(texts.mapInArrow(copies, texts.schema), "copied-texts")
+    distinct = saved(copied.groupBy("text", "_key").agg(F.min("doc_id").alias("doc_id")), "distinct-texts")
+    firsts = distinct.select(F.md5("text").alias("digest"), F.col("doc_id").alias("first"))
+    later_copies = copied.withColumn("digest", F.md5("text")).join(firsts, "digest").filter("doc_id > first")
+
+    schema = "doc_id bigint, _key bigint, at int, hash bigint, check int"
+    windows = texts.mapInArrow(windows_of(False), schema).union(
+        distinct.select("doc_id", "_key", "text").mapInArrow(windows_of(True), schema)
+    )
     first = windows.groupBy("hash", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     later = windows.join(first.filter("first < last").drop("last"), ["hash", "check"]).filter("doc_id > first")
-    covered = later.groupBy("doc_id", F.shiftright("place", 32).cast("int").alias("_key")).agg(
-        F.collect_list(F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")).alias("_starts")
-    )
+    covered = later.groupBy("doc_id", "_key").agg(F.collect_list("at").alias("_starts"))
+    covered = covered.union(later_copies.select("doc_id", "_key", F.array(F.lit(_ALL))).distinct())
     added = StructType.fromDDL("n_words bigint, n_removed bigint, kept_text string")
     others = [c for c in docs.columns if c not in ("text", *added.names)]
     schema = StructType(docs.select(*others).schema.fields + added.fields)
@@ -88,14 +93,34 @@ def _anchors(words: np.ndarray) -> np.ndarray:
     return low
 
 
-def _anchor_keys(block: pa.RecordBatch) -> np.ndarray:
-    """The anchors of a block, once for each run of windows that share one."""
+def _text_keys(block: pa.RecordBatch) -> np.ndarray:
+    return mix(block.column("_key").to_numpy().view(np.uint64))
+
+
+def _sketch_keys(block: pa.RecordBatch) -> np.ndarray:
+    """A key for each whole text, and the anchors, once for each run of windows that share one."""
     words, first = word_hashes(block.column("text"))
     at = np.flatnonzero(within_rows(first, WINDOW))
     low = _anchors(words)[at]
     new = np.ones(len(at), bool)
     new[1:] = (low[1:] != low[:-1]) | (np.diff(at) > 1)
-    return low[new]
+    return np.concatenate([_text_keys(block), low[new]])
+
+
+def _suspicious_windows(block: pa.RecordBatch, sketch: RepeatSketch) -> pa.RecordBatch:
+    """The windows of a block that may occur more than once, with two independent hashes."""
+    words, first = word_hashes(block.column("text"))
+    at = np.flatnonzero(within_rows(first, WINDOW))
+    at = at[sketch.maybe_repeated(_anchors(words)[at])]
+    row = np.searchsorted(first, at, "right") - 1
+    columns = [
+        block.column("doc_id").to_numpy()[row],
+        block.column("_key").to_numpy()[row],
+        (at - first[row]).astype(np.int32),
+        window_hashes(words, WINDOW)[at].view(np.int64),
+        (window_hashes(words, WINDOW, _SECOND_FACTOR)[at] >> np.uint64(33)).astype(np.int32),
+    ]
+    return pa.record_batch([pa.array(x) for x in columns], ["doc_id", "_key", "at", "hash", "check"])
 
 
 def _without_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,6 +136,8 @@ def _without_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             if starts[i].is_valid:
                 steps = np.zeros(len(words) + 1, np.int64)
                 begin = np.unique(starts[i].values.to_numpy())
+                if begin[:1] == _ALL:
+                    begin = np.arange(max(0, len(words) - WINDOW + 1))
                 steps[begin] += 1
                 steps[np.minimum(begin + WINDOW, len(words))] -= 1
                 words = list(compress(words, np.cumsum(steps[:-1]) == 0))
