@@ -10,7 +10,7 @@ enter no region at all.
 
 Inside a region every member is compared with the pivots.  The region is finished when all
 members that were no pivots themselves are connected; else the outsiders become the next
-pivots, eight times as many in each round, and only documents inside the triangle
+pivots, up to 64 times as many in each round, and only documents inside the triangle
 inequality's window are compared with them.  No link between groups can be missed, and a
 region of many copies costs a few comparisons a member.
 """
@@ -33,10 +33,11 @@ from flowsight.session import saved
 SHINGLE = 5
 PERCENT = 80
 _KEYS_PER_BYTE = 0.18
-_MORE_PIVOTS = 8
+_MORE_PIVOTS = 64
+_SIZES_ALIKE = f"{PERCENT} * greatest({{0}}, {{1}}) <= 100 * least({{0}}, {{1}})"
 
 
-def near_duplicates(docs: DataFrame, most_sketch_bits: int = 28) -> DataFrame:
+def near_duplicates(docs: DataFrame, most_sketch_bits: int = 29) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of ``docs`` (doc_id bigint, text).
 
     Letters A-Z count as a-z.  A text with fewer than five words is one shingle; a null or
@@ -44,13 +45,13 @@ def near_duplicates(docs: DataFrame, most_sketch_bits: int = 28) -> DataFrame:
     that links lead to.  Rows with a null doc_id get a null component and link nothing; rows
     that repeat a doc_id each keep their own row and share their links.
 
-    The sketch of repeated shingles takes at most 2^(``most_sketch_bits`` - 2) bytes on the
+    The sketch of repeated shingles takes at most 2^(``most_sketch_bits`` - 3) bytes on the
     driver and in each worker.  A corpus that overfills it is joined just as exactly, with
     more documents in the regions.
     """
     texts = docs.select("doc_id", "text")
     known = texts.filter("text is not null and doc_id is not null")
-    sketch = build_sketch(known, _shingle_keys, sketch_bits(known, _KEYS_PER_BYTE, most_sketch_bits))
+    sketch = build_sketch(known.select("text"), _shingle_keys, sketch_bits(known, _KEYS_PER_BYTE, most_sketch_bits), depth=1)
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,12 +109,14 @@ def _shingle_keys(block: pa.RecordBatch) -> np.ndarray:
 def _links(sets: DataFrame) -> DataFrame:
     """Enough links (a, b) between ``sets`` (id, n, regions, shingles) to connect each group."""
     members = sets.select("id", "n", F.explode("regions").alias("region"))
-    regions = members.groupBy("region").agg(F.min("id").alias("pivot"), F.count("*").alias("size"))
-    regions = regions.filter("size > 1").drop("size")
+    regions = members.groupBy("region").agg(F.min(F.struct("id", "n")).alias("first"), F.count("*").alias("size"))
+    regions = regions.filter("size > 1").select("region", F.col("first.id").alias("pivot"), F.col("first.n").alias("pivot_n"))
     members = saved(members.join(regions, "region"), "regions")
-    near = saved(_distances(members.filter("id <> pivot").select("id", "pivot").distinct(), sets), "distances")
+    pairs = members.filter("id <> pivot").filter(_SIZES_ALIKE.format("n", "pivot_n")).select("id", "pivot").distinct()
+    near = saved(_distances(pairs, sets), "distances")
     links = near.filter("near").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
-    members = members.join(near.select("id", "pivot", "distance"), ["id", "pivot"], "left").fillna(0.0, ["distance"])
+    # Members too different in size from their pivot have no distance, and no window either.
+    members = members.join(near.select("id", "pivot", "distance"), ["id", "pivot"], "left").drop("pivot_n")
     members = saved(members.withColumn("served", F.col("id") == F.col("pivot")), "regions")
     wanted = 1
     while True:
@@ -136,8 +139,8 @@ def _links(sets: DataFrame) -> DataFrame:
         next_pivots = saved(outsiders.join(share, "region").filter(draw < F.col("share")), "pivots")
         p, m = next_pivots.alias("p"), open_members.alias("m")
         pairs = p.join(m, "region").filter(
-            "p.component <> m.component and abs(p.distance - m.distance) <= 0.2000001"
-            f" and {PERCENT} * greatest(p.n, m.n) <= 100 * least(p.n, m.n)"
+            "p.component <> m.component and coalesce(abs(p.distance - m.distance), 0) <= 0.2000001 and "
+            + _SIZES_ALIKE.format("p.n", "m.n")
         )
         pairs = pairs.select(F.col("m.id").alias("id"), F.col("p.id").alias("pivot")).distinct()
         found = _distances(pairs, sets).filter("near").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
@@ -149,8 +152,11 @@ def _links(sets: DataFrame) -> DataFrame:
 
 def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` (id, pivot) with their Jaccard distance and whether they are near enough to link."""
-    a = sets.select("id", F.col("shingles").alias("x"))
+    pairs = saved(pairs, "pairs")
+    # Only the sets of these pairs are moved.
+    a = sets.select("id", F.col("shingles").alias("x")).join(pairs.select("id").distinct(), "id", "left_semi")
     b = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("y"))
+    b = b.join(pairs.select("pivot").distinct(), "pivot", "left_semi")
     both = F.size(F.array_intersect("x", "y")).cast("bigint")
     counted = pairs.join(a, "id").join(b, "pivot").select("id", "pivot", both.alias("both"), (F.size("x") + F.size("y")).alias("sizes"))
     union = F.col("sizes") - F.col("both")

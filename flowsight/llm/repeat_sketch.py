@@ -24,15 +24,15 @@ _FLUSH = 4_000_000
 
 
 class RepeatSketch:
-    """Two rows of 2^``bits`` one-bit cells; set where two or more keys were counted."""
+    """``depth`` rows of 2^``bits`` one-bit cells; set where two or more keys were counted."""
 
-    def __init__(self, bits: int, cells: np.ndarray):
-        self.bits, self.cells = bits, cells
+    def __init__(self, bits: int, depth: int, cells: np.ndarray):
+        self.bits, self.depth, self.cells = bits, depth, cells
 
     def maybe_repeated(self, keys: np.ndarray) -> np.ndarray:
         """False only for keys that occurred at most once."""
         found = np.ones(len(keys), bool)
-        for row in range(len(_FACTORS)):
+        for row in range(self.depth):
             cell = _cells(keys, row, self.bits)
             found &= (self.cells[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1 == 1
         return found
@@ -49,10 +49,10 @@ def sketch_bits(df: DataFrame, keys_per_byte: float, most: int) -> int:
     return min(most, max(SLICE_BITS, math.ceil(math.log2(8 * size * keys_per_byte + 1))))
 
 
-def build_sketch(df: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], bits: int, columns: list[str] | None = None) -> RepeatSketch:
-    """Count the keys that ``keys_of`` finds in each block of text, and other ``columns``, of ``df``.
+def build_sketch(df: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], bits: int, depth: int = 2) -> RepeatSketch:
+    """Count the keys that ``keys_of`` finds in each block of ``df`` (text, any others).
 
-    The result has 2^(bits - 2) bytes whatever the size of the table, so it can be sent to
+    ``depth`` is 1 or 2.  The result has depth * 2^(bits - 3) bytes whatever the size of the table, so it can be sent to
     every worker.  A table with more keys than cells only lets more single keys pass.
     """
 
@@ -62,27 +62,27 @@ def build_sketch(df: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray],
             kept.append(keys_of(block))
             n += len(kept[-1])
             if n >= _FLUSH:
-                yield _occupied(np.concatenate(kept), bits)
+                yield _occupied(np.concatenate(kept), bits, depth)
                 kept, n = [], 0
         if n:
-            yield _occupied(np.concatenate(kept), bits)
+            yield _occupied(np.concatenate(kept), bits, depth)
 
     def merge(slices: pd.DataFrame) -> pd.DataFrame:
         counts = np.bincount(np.frombuffer(b"".join(slices["cells"]), np.uint16), minlength=1 << SLICE_BITS)
         return pd.DataFrame({"slice": slices["slice"][:1], "cells": [np.packbits(counts > 1, bitorder="little").tobytes()]})
 
     schema = "slice int, cells binary"
-    merged = df.select(*(columns or ["text"])).mapInArrow(partial, schema).groupBy("slice").applyInPandas(merge, schema)
-    cells = np.zeros((len(_FACTORS) << bits) >> 3, np.uint8)
+    merged = df.mapInArrow(partial, schema).groupBy("slice").applyInPandas(merge, schema)
+    cells = np.zeros((depth << bits) >> 3, np.uint8)
     width = (1 << SLICE_BITS) >> 3
     for row in merged.collect():  # at most one row of 8 KB for each slice
         cells[row["slice"] * width : (row["slice"] + 1) * width] = np.frombuffer(row["cells"], np.uint8)
-    return RepeatSketch(bits, cells)
+    return RepeatSketch(bits, depth, cells)
 
 
-def _occupied(keys: np.ndarray, bits: int) -> pa.RecordBatch:
+def _occupied(keys: np.ndarray, bits: int, depth: int) -> pa.RecordBatch:
     """The cells that the keys fall into, each named once or twice, as one row a slice."""
-    cell = np.sort(np.concatenate([_cells(keys, row, bits) for row in range(len(_FACTORS))]))
+    cell = np.sort(np.concatenate([_cells(keys, row, bits) for row in range(depth)]))
     keep = np.ones(len(cell), bool)
     keep[2:] = cell[2:] != cell[:-2]
     cell = cell[keep]

@@ -46,7 +46,7 @@ def remove_repeated_passages(docs: DataFrame, most_sketch_bits: int = 28) -> Dat
     """
     keyed = docs.withColumn("_key", F.xxhash64("text"))
     texts = keyed.filter("text is not null and doc_id is not null").select("doc_id", "_key", "text")
-    sketch = build_sketch(texts, _sketch_keys, sketch_bits(texts, _KEYS_PER_BYTE, most_sketch_bits), ["_key", "text"])
+    sketch = build_sketch(texts, _sketch_keys, sketch_bits(texts, _KEYS_PER_BYTE, most_sketch_bits))
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
 
     def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,8 +79,21 @@ def remove_repeated_passages(docs: DataFrame, most_sketch_bits: int = 28) -> Dat
     added = StructType.fromDDL("n_words bigint, n_removed bigint, kept_text string")
     others = [c for c in docs.columns if c not in ("text", *added.names)]
     schema = StructType(docs.select(*others).schema.fields + added.fields)
-    out = keyed.join(covered, ["doc_id", "_key"], "left").select(*others, "text", "_starts")
-    return out.mapInArrow(_without_windows, schema)
+    keyed = keyed.select(*others, "_key", "text")
+
+    def with_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            yield block.filter(pa.array(_has_repeats(block, shared.value)))
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            block = block.filter(pa.array(~_has_repeats(block, shared.value))).drop_columns(["_key"])
+            yield from _without_windows([block.append_column("_starts", pa.nulls(block.num_rows, pa.list_(pa.int32())))])
+
+    # Only texts that may lose words are shuffled to meet their windows.
+    touched = keyed.mapInArrow(with_repeats, keyed.schema).join(covered, ["doc_id", "_key"], "left")
+    cut = touched.select(*others, "text", "_starts").mapInArrow(_without_windows, schema)
+    return cut.union(keyed.mapInArrow(whole, schema))
 
 
 def _anchors(words: np.ndarray) -> np.ndarray:
@@ -107,6 +120,16 @@ def _sketch_keys(block: pa.RecordBatch) -> np.ndarray:
     return np.concatenate([_text_keys(block), low[new]])
 
 
+def _has_repeats(block: pa.RecordBatch, sketch: RepeatSketch) -> np.ndarray:
+    """True for each row whose text, or a window of it, may occur more than once."""
+    words, first = word_hashes(block.column("text"))
+    at = np.flatnonzero(within_rows(first, WINDOW))
+    at = at[sketch.maybe_repeated(_anchors(words)[at])]
+    found = sketch.maybe_repeated(_text_keys(block))
+    found[np.searchsorted(first, at, "right") - 1] = True
+    return found
+
+
 def _suspicious_windows(block: pa.RecordBatch, sketch: RepeatSketch) -> pa.RecordBatch:
     """The windows of a block that may occur more than once, with two independent hashes."""
     words, first = word_hashes(block.column("text"))
