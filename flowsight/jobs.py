@@ -20,7 +20,8 @@ from flowsight.plans import risk as R
 from flowsight.plans import patterns as T
 from flowsight.plans import profile as P
 from flowsight.plans import queries as Q
-from flowsight.session import scratch_path
+from flowsight.session import scratch_path, table_path_of_run
+from flowsight.sources.tables import write_table
 from flowsight.sources import catalog as K
 from flowsight.sources import files as FI
 from flowsight.sources.flows import load_raw_dir, read_flow_file, table_path
@@ -91,7 +92,8 @@ def quality_flag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attack_severity_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dim(spark, data_dir)
+    """Write the attack-type dimension table and return it as read back."""
+    return write_table(dim(spark, data_dir), table_path_of_run(spark, "attack_severity_dim"))
 
 
 def feature_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +176,8 @@ def class_mix_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.segment_summary(flows(spark, data_dir))
+    """Write the segment summary table and return it as read back."""
+    return write_table(Q.segment_summary(flows(spark, data_dir)), table_path_of_run(spark, "segment_summary"))
 
 
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,8 +282,8 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_flow_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the three tables into a fresh folder under the checkpoint location and reconcile."""
-    return DB.build_flow_database(flows(spark, data_dir), dim(spark, data_dir), scratch_path(spark, "flow_db"))
+    """Load the three tables, replacing those of an earlier call, and reconcile."""
+    return DB.build_flow_database(flows(spark, data_dir), dim(spark, data_dir), table_path_of_run(spark, "flow_db"))
 
 
 def merge_flow_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,7 +331,6 @@ def feature_spec(spark: SparkSession, data_dir: str):
 def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both splits as (flow_id, split, label, attack_cat, features), written as a table."""
     from flowsight.ml.features import transform
-    from flowsight.sources.tables import write_table
 
     spec = feature_spec(spark, data_dir)
     out = transform(flows(spark, data_dir), spec, ["flow_id", "split", "label", "attack_cat"])
@@ -456,7 +458,6 @@ def model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk rows of every clean test flow scored from the trained detectors and classifiers."""
-    from flowsight.sources.tables import write_table
 
     def build():
         test = _split(spark, data_dir, "test")

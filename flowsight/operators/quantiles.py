@@ -14,7 +14,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsight.operators import ranking
 from flowsight.operators.ranking import cumulative_by_value
 
 
@@ -24,7 +23,6 @@ def exact_percentiles(
     probs: dict[str, float],
     keys: list[str] | None = None,
     method: str = "linear",
-    small_rows: int | None = None,
 ) -> DataFrame:
     """One row per group of ``keys`` with a column per entry of ``probs``.
 
@@ -32,19 +30,12 @@ def exact_percentiles(
     pandas and Spark ``percentile``.  ``nearest``: the smallest value with at least p of
     the group's values at or below it.  Null values are ignored; a group also gets ``n``.
 
-    When every group holds at most ``small_rows`` distinct values (estimated with
-    HyperLogLog first), Spark's exact aggregates ``percentile`` / ``percentile_disc`` do
-    the work in one pass with map-side combining; beyond that the range-partitioned
-    path keeps any single group from landing in one task.
+    Values are counted first and then ranged over partitions, so that no group lands in one
+    task.
     """
     keys = list(keys or [])
-    limit = ranking.SMALL_ROWS if small_rows is None else small_rows
     base = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"), F.lit(1).cast("bigint").alias("_w"))
-    if limit > 0:
-        widest = base.groupBy(*keys).agg(F.approx_count_distinct("_v").alias("_d")).agg(F.max("_d")).first()[0]
-        if widest is None or widest <= limit:
-            return _builtin_percentiles(base, probs, keys, method)
-    cum = cumulative_by_value(base, "_v", ["_w"], keys, small_rows=0)
+    cum = cumulative_by_value(base, "_v", ["_w"], keys)
     n = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     specs = []
     for name, p in probs.items():
@@ -81,14 +72,3 @@ def exact_percentiles(
         return n.join(wide, keys, "left")
     return n.crossJoin(wide)
 
-
-def _builtin_percentiles(base: DataFrame, probs: dict[str, float], keys: list[str], method: str) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for name, p in probs.items():
-        if method == "linear":
-            aggs.append(F.percentile("_v", float(p)).cast("double").alias(name))
-        elif method == "nearest":
-            aggs.append(F.expr(f"percentile_disc({float(p)!r}) WITHIN GROUP (ORDER BY _v)").cast("double").alias(name))
-        else:
-            raise ValueError(f"unknown quantile method {method!r}")
-    return base.groupBy(*keys).agg(*aggs)

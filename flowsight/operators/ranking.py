@@ -3,7 +3,8 @@
 A window ``OVER (ORDER BY x)`` with no partition runs in one task.  These operators keep
 the work parallel: rows are range-partitioned on the order key, each partition numbers or
 accumulates its own rows, and a table of per-partition totals (one row per partition,
-broadcast) turns local positions into global ones.
+broadcast) turns local positions into global ones.  The ranged rows are written once before
+both steps read them: a range shuffle that ran twice could draw other boundaries.
 """
 
 from __future__ import annotations
@@ -11,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsight.session import saved
+
 _PID = "_pid"
-# Tables up to this many rows are ordered by an ordinary window (one task per group);
-# larger ones take the range-partitioned path.  The count is measured, never assumed.
-SMALL_ROWS = 2_000_000
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the lower 33 bits
 
 
@@ -31,18 +31,13 @@ def _partition_offsets(counts: DataFrame, keys: list[str], sums: list[str]) -> D
     )
 
 
-def global_row_number(df: DataFrame, order: list, out: str = "rn", small_rows: int | None = None) -> DataFrame:
+def global_row_number(df: DataFrame, order: list, out: str = "rn") -> DataFrame:
     """Add ``out`` = 1-based position of each row in the total order ``order``.
 
     ``order`` must be a total order (end with a unique key) for the numbering to be
-    reproducible.  Cost: one range shuffle of the rows plus a tiny aggregate.  Inputs of
-    at most ``small_rows`` rows (counted first) use a plain ordered window instead.
+    reproducible.  Cost: one range shuffle and one write of the rows, and a tiny aggregate.
     """
     cols = _order_cols(order)
-    if small_rows is None:
-        small_rows = SMALL_ROWS
-    if small_rows > 0 and df.count() <= small_rows:
-        return df.withColumn(out, F.row_number().over(Window.orderBy(*cols)).cast("bigint"))
     ranged = (
         df.repartitionByRange(*cols)
         .sortWithinPartitions(*cols)
@@ -51,6 +46,7 @@ def global_row_number(df: DataFrame, order: list, out: str = "rn", small_rows: i
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
         .drop("_mid")
     )
+    ranged = saved(ranged, "ranged")
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     offsets = _partition_offsets(counts, [], ["_n"])
     return (
@@ -60,9 +56,9 @@ def global_row_number(df: DataFrame, order: list, out: str = "rn", small_rows: i
     )
 
 
-def ntile_bins(df: DataFrame, order: list, k: int, out: str = "tile", small_rows: int | None = None) -> DataFrame:
+def ntile_bins(df: DataFrame, order: list, k: int, out: str = "tile") -> DataFrame:
     """SQL NTILE(k) over a total order: sizes differ by at most one, larger tiles first."""
-    numbered = global_row_number(df, order, "_rn", small_rows)
+    numbered = global_row_number(df, order, "_rn")
     n = numbered.agg(F.count(F.lit(1)).alias("_total"))
     q = F.floor(F.col("_total") / k)
     r = F.col("_total") - q * k
@@ -79,7 +75,6 @@ def cumulative_by_value(
     weights: list[str],
     keys: list[str] | None = None,
     descending: bool = False,
-    small_rows: int | None = None,
 ) -> DataFrame:
     """Per distinct (keys, value): the summed ``weights`` and their running totals.
 
@@ -87,28 +82,14 @@ def cumulative_by_value(
     all values strictly earlier in the order within the same keys) and ``w_upto``
     (``w_before + w``).  The input is first reduced to distinct values, which also
     dissolves hot values, then range-partitioned on (keys, value); running sums are taken
-    per partition and corrected with broadcast per-partition offsets.  When the distinct
-    table has at most ``small_rows`` rows (counted first) a plain window partitioned by
-    the keys does the running sums.
+    per partition and corrected with broadcast per-partition offsets.
     """
     keys = list(keys or [])
     agg = df.groupBy(*keys, value).agg(*[F.sum(w).alias(w) for w in weights])
     order = [F.col(k).asc() for k in keys] + (
         [F.col(value).desc()] if descending else [F.col(value).asc()]
     )
-    if small_rows is None:
-        small_rows = SMALL_ROWS
-    if small_rows > 0 and agg.count() <= small_rows:
-        w = Window.partitionBy(*keys).orderBy(*order[len(keys):]).rowsBetween(Window.unboundedPreceding, -1)
-        before = {wc: F.coalesce(F.sum(wc).over(w), F.lit(0)) for wc in weights}
-        return agg.select(
-            *keys,
-            value,
-            *weights,
-            *[before[wc].alias(f"{wc}_before") for wc in weights],
-            *[(before[wc] + F.col(wc)).alias(f"{wc}_upto") for wc in weights],
-        )
-    ranged = agg.repartitionByRange(*order).withColumn(_PID, F.spark_partition_id())
+    ranged = saved(agg.repartitionByRange(*order).withColumn(_PID, F.spark_partition_id()), "ranged")
     local_w = (
         Window.partitionBy(_PID, *keys)
         .orderBy(*order[len(keys):])
@@ -119,7 +100,10 @@ def cumulative_by_value(
     )
     counts = ranged.groupBy(*keys, _PID).agg(*[F.sum(w).alias(w) for w in weights])
     offsets = _partition_offsets(counts, keys, weights)
-    joined = local.join(F.broadcast(offsets), keys + [_PID])
+    same = F.lit(True)
+    for k in [*keys, _PID]:
+        same &= F.col(f"l.{k}").eqNullSafe(F.col(f"o.{k}"))
+    joined = local.alias("l").join(F.broadcast(offsets.alias("o")), same).select("l.*", *[f"o._off_{w}" for w in weights])
     return joined.select(
         *keys,
         value,
@@ -130,11 +114,11 @@ def cumulative_by_value(
 
 
 def average_ranks(
-    df: DataFrame, value: str, weight: str = "_one", keys: list[str] | None = None, small_rows: int | None = None
+    df: DataFrame, value: str, weight: str = "_one", keys: list[str] | None = None
 ) -> DataFrame:
     """Per distinct (keys, value): count ``t`` and the average rank before + (t + 1) / 2."""
     src = df if weight in df.columns else df.withColumn(weight, F.lit(1).cast("bigint"))
-    cum = cumulative_by_value(src, value, [weight], keys, small_rows=small_rows)
+    cum = cumulative_by_value(src, value, [weight], keys)
     return cum.select(
         *(keys or []),
         value,

@@ -97,7 +97,7 @@ def mann_whitney(df: DataFrame, cols: list[str], label: str = "label") -> DataFr
     u = F.col("r1") - F.col("n1") * (F.col("n1") + 1) / 2.0
     mu = F.col("n1") * n0 / 2.0
     var = F.col("n1") * n0 / 12.0 * ((F.col("n") + 1) - F.col("ties") / (F.col("n") * (F.col("n") - 1)))
-    z = (F.abs(u - mu) - 0.5) / F.sqrt(var)
+    z = (F.abs(u - mu) - 0.5) / F.sqrt(F.when(var > 0, var))
     p = F.least(F.lit(1.0), F.lit(2.0) * _normal_sf(z))
     rb = F.lit(2.0) * u / (F.col("n1") * n0) - 1
     tests = agg.select(

@@ -51,6 +51,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/flowsight/{name}-{uuid.uuid4().hex}"
 
 
+def table_path_of_run(spark: SparkSession, name: str) -> str:
+    """Place of a published table; writing it again in the same application replaces it."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/flowsight/tables-{spark.sparkContext.applicationId}/{name}"
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the checkpoint folder and read back.
 

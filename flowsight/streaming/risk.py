@@ -4,8 +4,8 @@ Thresholds are computed once from the training flows and frozen into a one-row
 literal table before the stream starts, so every micro-batch scores with the same
 figures.  Rows arrive already carrying their anomaly score and class probabilities
 (from whatever scorer the caller applies per row); scoring is then a per-row
-projection.  Re-delivered flows are dropped by key within the watermark, the sink
-appends each batch under its id, and the final read keeps one row per flow.
+projection without state, so a row counts however late it comes.  The sink appends each
+batch under its id, and the final read keeps one row per flow.
 """
 
 from __future__ import annotations
@@ -25,10 +25,9 @@ def frozen(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, df.schema)
 
 
-def score_stream(rows: DataFrame, thresholds: DataFrame, dim: DataFrame, lateness: str = "6 hours") -> DataFrame:
-    """Risk rows for streaming ``rows`` keyed by ``flow_id``, one per flow id."""
-    dedup = rows.withWatermark("stime", lateness).dropDuplicatesWithinWatermark(["flow_id"])
-    return score_joined(dedup, frozen(thresholds), frozen(dim))
+def score_stream(rows: DataFrame, thresholds: DataFrame, dim: DataFrame) -> DataFrame:
+    """Risk rows for streaming ``rows`` keyed by ``flow_id``, one for each delivery of a flow."""
+    return score_joined(rows, frozen(thresholds), frozen(dim))
 
 
 def run_risk_stream(scored: DataFrame, sink_path: str, checkpoint: str) -> None:

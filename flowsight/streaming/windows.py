@@ -20,9 +20,9 @@ LATENESS = "6 hours"
 WINDOW = "10 minutes"
 
 
-def window_counts(flows: DataFrame, lateness: str = LATENESS, width: str = WINDOW) -> DataFrame:
-    """Streaming (window_start, service, flows, attack_flows) from cleaned flow rows."""
-    w = flows.withWatermark("stime", lateness).dropDuplicatesWithinWatermark(["split", "id"])
+def window_counts(flows: DataFrame, width: str = WINDOW) -> DataFrame:
+    """Streaming (window_start, service, flows, attack_flows) from cleaned flow rows with a watermark."""
+    w = flows.dropDuplicatesWithinWatermark(["split", "id"])
     agg = w.groupBy(F.window("stime", width).alias("w"), "service").agg(
         F.count(F.lit(1)).alias("flows"), F.sum("label").cast("bigint").alias("attack_flows")
     )
@@ -38,9 +38,12 @@ def run_window_counts(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run (or resume) the windowed-count stream over both splits; return the final table."""
-    flows = read_flow_stream(spark, train_path, "train", max_files_per_trigger).unionByName(
-        read_flow_stream(spark, test_path, "test", max_files_per_trigger)
+    # Each split has its own watermark; the stream follows the slower one.
+    train, test = (
+        read_flow_stream(spark, path, split, max_files_per_trigger).withWatermark("stime", LATENESS)
+        for path, split in ((train_path, "train"), (test_path, "test"))
     )
+    flows = train.unionByName(test)
     run_available(window_counts(flows), checkpoint, sink_path, "update")
     return final_window_counts(spark, sink_path)
 

@@ -9,6 +9,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowsight.operators import metrics as M
 from flowsight.operators import stats as S
@@ -79,7 +80,7 @@ def test_global_row_number_is_dense_and_ordered(spark):
     rnd = random.Random(3)
     rows = [(i, rnd.randint(0, 20)) for i in range(500)]
     df = spark.createDataFrame(rows, "id long, v int").repartition(7)
-    got = global_row_number(df, ["v", "id"], small_rows=0).orderBy("rn").collect()
+    got = global_row_number(df, ["v", "id"]).orderBy("rn").collect()
     assert [r["rn"] for r in got] == list(range(1, 501))
     assert [(r["v"], r["id"]) for r in got] == sorted((v, i) for i, v in rows)
 
@@ -87,7 +88,7 @@ def test_global_row_number_is_dense_and_ordered(spark):
 def test_ntile_matches_sql_ntile(spark):
     rows = [(i, (i * 37) % 101) for i in range(203)]
     df = spark.createDataFrame(rows, "id long, v int")
-    got = {r["id"]: r["tile"] for r in ntile_bins(df, ["v", "id"], 20, small_rows=0).collect()}
+    got = {r["id"]: r["tile"] for r in ntile_bins(df, ["v", "id"], 20).collect()}
     df.createOrReplaceTempView("nt")
     ref = {r["id"]: r["t"] for r in df.sparkSession.sql("SELECT id, ntile(20) OVER (ORDER BY v, id) AS t FROM nt").collect()}
     assert got == ref
@@ -157,3 +158,24 @@ def test_ecdf_normalise_counts_ties(spark):
     scored = spark.createDataFrame([(1, 0.5), (2, 2.0), (3, 3.0), (4, 9.0)], "flow_id long, s double")
     got = {r["flow_id"]: r["score_norm"] for r in DT.ecdf_normalise(scored, ref, "s").collect()}
     assert got == {1: 0.0, 2: 0.6, 3: 0.8, 4: 1.0}
+
+
+def test_many_distinct_values_get_equal_tiles_and_the_right_auc(spark):
+    n = 3_000_000
+    df = spark.range(n).select(
+        "id", F.pmod(F.xxhash64("id"), F.lit(1 << 40)).alias("v"), F.col("id").cast("string").alias("other")
+    )
+    tiles = ntile_bins(df, ["v", "id"], 20).groupBy("tile").agg(F.count("other").alias("n"), F.min("v").alias("low"), F.max("v").alias("high"))
+    tiles = tiles.orderBy("tile").collect()
+    assert [t["n"] for t in tiles] == [n // 20] * 20
+    assert all(a["high"] <= b["low"] for a, b in zip(tiles, tiles[1:]))
+    scored = spark.range(n).select(F.col("id").alias("score"), (F.col("id") >= n // 2).cast("int").alias("label"))
+    assert M.roc_auc(scored, "score", "label").first()["roc_auc"] == pytest.approx(1.0)
+    mixed = spark.range(n).select(F.col("id").alias("score"), (F.col("id") % 2).cast("int").alias("label"))
+    assert M.roc_auc(mixed, "score", "label").first()["roc_auc"] == pytest.approx(0.5, abs=1e-5)
+
+
+def test_mann_whitney_of_a_constant_column(spark):
+    df = spark.createDataFrame([(i, i % 2, 4.0) for i in range(10)], "flow_id long, label int, x double")
+    got = S.mann_whitney(df, ["x"], "label").first()
+    assert got["p_value"] == 1.0 and got["rank_biserial"] == 0.0
