@@ -13,6 +13,10 @@ members that were no pivots themselves are connected; else the outsiders become
 pivots, up to 64 times as many in each round, and only documents inside the triangle
 inequality's window are compared with them.  No link between groups can be missed, and a
 region of many copies costs a few comparisons a member.
+
+Texts that share a passage and nothing else meet in many regions.  A short signature of each
+set, the parity of its shingles in 1,024 cells, tells most of them apart before their sets
+are moved: two signatures never differ in more cells than the sets differ in shingles.
 """
 
 from __future__ import annotations
@@ -34,6 +38,7 @@ SHINGLE = 5
 PERCENT = 80
 _KEYS_PER_BYTE = 0.18
 _MORE_PIVOTS = 64
+_PARITY_BITS = 10
 _SIZES_ALIKE = f"{PERCENT} * greatest({{0}}, {{1}}) <= 100 * least({{0}}, {{1}})"
 
 
@@ -56,7 +61,7 @@ def near_duplicates(docs: DataFrame, most_sketch_bits: int = 29) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            sizes, keys, rare, sets = [], [], [], []
+            sizes, keys, rare, sets, parities = [], [], [], [], []
             for own in shingle_sets(block.column("text")):
                 sizes.append(len(own))
                 keys.append(blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
@@ -65,11 +70,12 @@ def near_duplicates(docs: DataFrame, most_sketch_bits: int = 29) -> DataFrame:
                 region = region[: max(0, len(own) - (PERCENT * len(own) + 99) // 100 + 1 - alone)]
                 rare.append(region.view(np.int64) if len(region) else None)
                 sets.append(own.view(np.int64) if len(region) else None)
+                parities.append(_parity(own) if len(region) else None)
             longs = pa.list_(pa.int64())
-            columns = [block.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(rare, longs), pa.array(sets, longs)]
-            yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_key", "regions", "shingles"])
+            columns = [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), *(pa.array(x, longs) for x in (rare, sets, parities))]
+            yield pa.record_batch([block.column("doc_id"), *columns], ["doc_id", "n_shingles", "set_key", "regions", "shingles", "parity"])
 
-    schema = "doc_id bigint, n_shingles bigint, set_key binary, regions array<bigint>, shingles array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, set_key binary, regions array<bigint>, shingles array<bigint>, parity array<bigint>"
     described = saved(texts.mapInArrow(describe, schema), "shingle-sets")
     sets = described.filter("set_key is not null and doc_id is not null")
     classes = sets.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
@@ -78,6 +84,7 @@ def near_duplicates(docs: DataFrame, most_sketch_bits: int = 29) -> DataFrame:
         F.any_value("n_shingles").alias("n"),
         F.any_value("regions").alias("regions"),
         F.any_value("shingles").alias("shingles"),
+        F.any_value("parity").alias("parity"),
     )
     groups = connected_components(_links(saved(distinct.drop("set_key"), "distinct-sets")))
     named = classes.join(groups, classes.first_id == groups.id, "left").select(
@@ -102,12 +109,18 @@ def shingle_sets(text: pa.LargeStringArray) -> Iterator[np.ndarray]:
             yield window_hashes(words[begin:end], int(end - begin)) if end > begin else windows[:0]
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """For each cell, as one bit, whether an odd number of the shingles fall into it."""
+    counts = np.bincount((shingles >> np.uint64(64 - _PARITY_BITS)).astype(np.int64), minlength=1 << _PARITY_BITS)
+    return np.packbits((counts & 1).astype(bool)).view(np.int64)
+
+
 def _shingle_keys(block: pa.RecordBatch) -> np.ndarray:
     return np.concatenate(list(shingle_sets(block.column("text"))))
 
 
 def _links(sets: DataFrame) -> DataFrame:
-    """Enough links (a, b) between ``sets`` (id, n, regions, shingles) to connect each group."""
+    """Enough links (a, b) between ``sets`` (id, n, regions, shingles, parity) to connect each group."""
     members = sets.select("id", "n", F.explode("regions").alias("region"))
     regions = members.groupBy("region").agg(F.min(F.struct("id", "n")).alias("first"), F.count("*").alias("size"))
     regions = regions.filter("size > 1").select("region", F.col("first.id").alias("pivot"), F.col("first.n").alias("pivot_n"))
@@ -143,13 +156,24 @@ def _links(sets: DataFrame) -> DataFrame:
             + _SIZES_ALIKE.format("p.n", "m.n")
         )
         pairs = pairs.select(F.col("m.id").alias("id"), F.col("p.id").alias("pivot")).distinct()
-        found = _distances(pairs, sets).filter("near").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
+        found = _distances(_maybe_near(pairs, sets), sets).filter("near").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
         links = saved(links.union(found), "links")
         served = next_pivots.select("id", "region", F.lit(True).alias("now"))
         members = open_members.drop("component", "main").join(served, ["id", "region"], "left")
         members = saved(members.withColumn("served", F.col("served") | F.col("now").isNotNull()).drop("now"), "regions")
 
 
+def _maybe_near(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (id, pivot) without those whose signatures already differ too much for a link."""
+    a = sets.select("id", "n", F.col("parity").alias("x"))
+    b = sets.select(F.col("id").alias("pivot"), F.col("n").alias("m"), F.col("parity").alias("y"))
+    cells = F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(cells, F.lit(0), lambda total, bits: total + bits)
+    # Sets of n and m shingles that differ in d have a similarity of (n + m - d) / (n + m + d).
+    alike = (100 + PERCENT) * differ <= (100 - PERCENT) * (F.col("n") + F.col("m"))
+    return pairs.join(a, "id").join(b, "pivot").filter(alike).select("id", "pivot")
+
+
 def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` (id, pivot) with their Jaccard distance and whether they are near enough to link."""
     pairs = saved(pairs, "pairs")
