@@ -422,12 +422,12 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average-precision drop of the chosen binary model per shuffled numeric feature."""
+    """Average-precision drop of the chosen binary model per shuffled feature, categories included."""
     from flowsight.ml.supervised import permutation_importance as perm
 
     res = binary_models(spark, data_dir)
     spec = feature_spec(spark, data_dir)
-    return perm(res.best.model, _split(spark, data_dir, "test"), spec, spec.numeric)
+    return perm(res.best.model, _split(spark, data_dir, "test"), spec, [*spec.numeric, "proto", "service", "state"])
 
 
 # ---------------------------------------------------------------- streams
@@ -446,7 +446,7 @@ def stream_window_attack_counts(spark: SparkSession, data_dir: str) -> DataFrame
 # ---------------------------------------------------------------- risk from the trained models
 
 # KPI items that these tables cannot provide.
-UNAVAILABLE_KPIS = ["Daily trend", "Geolocation of sources"]
+UNAVAILABLE_KPIS = ["Geolocation of sources"]
 
 
 def model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

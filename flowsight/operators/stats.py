@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +16,8 @@ from pyspark.sql import types as T
 from flowsight.functions.special import chi2_sf, normal_sf
 from flowsight.operators.quantiles import exact_percentiles
 from flowsight.operators.ranking import average_ranks
+from flowsight.session import scratch_path
+from flowsight.sources.tables import write_table
 
 _chi2_sf = F.udf(lambda x, k: chi2_sf(x, k), T.DoubleType())
 _normal_sf = F.udf(lambda z: normal_sf(z), T.DoubleType())
@@ -118,41 +119,24 @@ def mann_whitney(df: DataFrame, cols: list[str], label: str = "label") -> DataFr
     )
 
 
-# Rank tables up to this many rows in total (all columns) are broadcast.
-BROADCAST_RANK_ROWS = 500_000
-
-
-def spearman(df: DataFrame, cols: list[str], key: str, broadcast_rows: int | None = None) -> DataFrame:
+def spearman(df: DataFrame, cols: list[str]) -> DataFrame:
     """Spearman correlation of every ordered pair of ``cols`` over rows with no nulls in them.
 
     Each column's values are ranked exactly over distinct values (ties share the mean
-    rank) in one aggregation over all columns.  When the rank tables are small (counted)
-    each column's table is broadcast and hash-joined to the rows in place, with no
-    shuffle of the rows.  Otherwise rows are unpivoted, joined to their
-    ranks on (column, value) -- AQE splits a hot value -- and re-assembled by ``key``
-    (which must be unique).  Pearson correlations of the ranks come from one aggregation.
+    rank) in one aggregation over all columns.  The ranks are written with one folder per
+    column and joined to the rows column by column.  Spark knows the size of each folder:
+    it broadcasts the ranks of columns with few values, and sort-merges the others, where
+    it splits hot values.  Pearson correlations of the ranks come from one aggregation.
     """
-    limit = BROADCAST_RANK_ROWS if broadcast_rows is None else broadcast_rows
     complete = df.where(reduce(lambda x, y: x & y, [F.col(c).isNotNull() for c in cols]))
-    long = to_long(complete, cols, [key])
-    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("t"))
-    ranks = average_ranks(per_value, "value", weight="t", keys=["column_name"]).drop("t")
-    ranks = ranks.persist(StorageLevel.MEMORY_AND_DISK)
-    n_ranks = ranks.count() if limit > 0 else None
-    if n_ranks is not None and n_ranks <= limit:
-        # Each column's value -> rank table is small (counted): one broadcast hash join
-        # per column attaches the ranks to the rows in place, with no shuffle of the rows.
-        wide = complete.select(*[F.col(c).cast("double").alias(c) for c in cols])
-        for i, c in enumerate(cols):
-            table = ranks.where(F.col("column_name") == c).select(F.col("value").alias(f"_v{i}"), F.col("avg_rank").alias(f"_r{i}"))
-            wide = wide.join(F.broadcast(table), F.col(c) == F.col(f"_v{i}"), "left").drop(f"_v{i}")
-        wide = wide.select(*[F.col(f"_r{i}").alias(c) for i, c in enumerate(cols)])
-    else:
-        ranked = long.join(ranks, ["column_name", "value"])
-        wide = ranked.groupBy(key).pivot("column_name", cols).agg(F.first("avg_rank"))
-    out = pearson_pairs(wide, cols)
-    ranks.unpersist()
-    return out
+    per_value = to_long(complete, cols, []).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("t"))
+    ranks = average_ranks(per_value, "value", weight="t", keys=["column_name"]).select("column_name", "value", "avg_rank")
+    ranks = write_table(ranks, scratch_path(df.sparkSession, "ranks"), partition_by=["column_name"])
+    wide = complete.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    for i, c in enumerate(cols):
+        table = ranks.where(F.col("column_name") == c).select(F.col("value").alias(f"_v{i}"), F.col("avg_rank").alias(f"_r{i}"))
+        wide = wide.join(table, F.col(c) == F.col(f"_v{i}"), "left").drop(c, f"_v{i}")
+    return pearson_pairs(wide.toDF(*cols), cols)
 
 
 def pearson_pairs(wide: DataFrame, cols: list[str]) -> DataFrame:

@@ -12,14 +12,23 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsight.functions import round_half_up, safe_div
+from flowsight.functions import bucket_of, round_half_up, safe_div
+from flowsight.plans.hosts import utc_floor
 
 
-def _long(df: DataFrame, items: list[tuple[str, F.Column]]) -> DataFrame:
-    """Rows (kpi, value) from a one-row frame, values rendered as text."""
-    return df.select(
-        F.explode(F.array(*[F.struct(F.lit(k).alias("kpi"), v.cast("string").alias("value")) for k, v in items])).alias("r")
-    ).select("r.kpi", "r.value")
+def _long(df: DataFrame, items: list[tuple[str, F.Column, str]]) -> DataFrame:
+    """Rows (kpi, value, unit) from a one-row frame; values are text, 'N/A' where there is none."""
+    rows = [
+        F.struct(F.lit(k).alias("kpi"), F.coalesce(v.cast("string"), F.lit("N/A")).alias("value"), F.lit(u).alias("unit"))
+        for k, v, u in items
+    ]
+    return df.select(F.inline(F.array(*rows)))
+
+
+def _top(df: DataFrame, key: str) -> DataFrame:
+    """One row with the most frequent value of ``key``; ties go to the smallest value."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("value")).count()
+    return counts.agg(F.min_by("value", F.struct(-F.col("count"), "value")).alias("value"))
 
 
 def kpi_table(
@@ -29,35 +38,41 @@ def kpi_table(
     multiclass_reports: DataFrame,
     anomaly_metrics: DataFrame,
     unavailable: list[str] | None = None,
+    min_segment_flows: int = 20,
 ) -> DataFrame:
-    """Long table of headline KPIs as text values, with 'N/A' for items not computed."""
+    """Long table (kpi, value, unit) of headline KPIs, with 'N/A' for items not computed.
+
+    High-risk segments are those whose rows have a mean risk in the High or Critical bucket.
+    """
     totals = flows.agg(
         F.count(F.lit(1)).alias("flows"),
         F.sum("label").alias("attacks"),
     )
-    top_type = (
-        flows.where(F.col("attack_cat") != "Normal")
-        .groupBy("attack_cat")
-        .count()
-        .agg(F.max_by("attack_cat", F.struct("count", F.col("attack_cat"))).alias("top_attack_type"))
-    )
+    attacks = flows.where(F.col("label") == 1)
     traffic = _long(
-        totals.crossJoin(top_type),
+        totals,
         [
-            ("Total flows", F.col("flows")),
-            ("Attack flows", F.col("attacks")),
-            ("Attack rate %", round_half_up(safe_div(F.col("attacks") * 100.0, F.col("flows")), 2)),
-            ("Top attack type", F.col("top_attack_type")),
+            ("Total flows", F.col("flows"), "flows"),
+            ("Attack flows", F.col("attacks"), "flows"),
+            ("Attack rate", round_half_up(safe_div(F.col("attacks") * 100.0, F.col("flows")), 2), "%"),
         ],
     )
+    hours = attacks.select(utc_floor("stime", 3600).alias("hour"))
+    tops = [
+        _long(_top(attacks, "attack_cat"), [("Top attack type", F.col("value"), "attack type")]),
+        _long(_top(attacks, "service"), [("Most attacked service", F.col("value"), "service")]),
+        _long(_top(attacks, "dsport"), [("Most attacked port", F.col("value"), "port")]),
+        _long(_top(hours, "hour"), [("Peak attack hour", F.col("value"), "hour, UTC")]),
+        _long(attacks.agg(F.count_distinct("srcip").alias("hosts")), [("Attacking hosts", F.col("hosts"), "hosts")]),
+    ]
     best_bin = binary_metrics.agg(F.max_by(F.struct("model", "average_precision", "recall", "fpr"), "average_precision").alias("b"))
     bin_rows = _long(
         best_bin,
         [
-            ("Best binary model", F.col("b.model")),
-            ("Best binary PR-AUC", round_half_up(F.col("b.average_precision"), 4)),
-            ("Best binary recall", round_half_up(F.col("b.recall"), 4)),
-            ("Best binary FPR", round_half_up(F.col("b.fpr"), 4)),
+            ("Best binary model", F.col("b.model"), "model"),
+            ("Best binary PR-AUC", round_half_up(F.col("b.average_precision"), 4), "share"),
+            ("Best binary recall", round_half_up(F.col("b.recall"), 4), "share"),
+            ("Best binary FPR", round_half_up(F.col("b.fpr"), 4), "share"),
         ],
     )
     macro = multiclass_reports.where(F.col("class_name") == "macro avg")
@@ -66,33 +81,44 @@ def kpi_table(
     mc_rows = _long(
         best_mc,
         [
-            ("Best multiclass model", F.col("m.model")),
-            ("Best multiclass macro F1", round_half_up(F.col("m.f1"), 4)),
-            ("Best multiclass accuracy", round_half_up(F.col("m.accuracy"), 4)),
+            ("Best multiclass model", F.col("m.model"), "model"),
+            ("Best multiclass macro F1", round_half_up(F.col("m.f1"), 4), "share"),
+            ("Best multiclass accuracy", round_half_up(F.col("m.accuracy"), 4), "share"),
         ],
     )
-    best_an = anomaly_metrics.agg(F.max_by(F.struct("model", "average_precision"), "average_precision").alias("a"))
+    best_an = anomaly_metrics.agg(F.max_by(F.struct("model", "average_precision", "recall"), "average_precision").alias("a"))
     an_rows = _long(
         best_an,
-        [("Best anomaly detector", F.col("a.model")), ("Best anomaly PR-AUC", round_half_up(F.col("a.average_precision"), 4))],
+        [
+            ("Best anomaly detector", F.col("a.model"), "model"),
+            ("Best anomaly PR-AUC", round_half_up(F.col("a.average_precision"), 4), "share"),
+            ("Best anomaly recall", round_half_up(F.col("a.recall"), 4), "share"),
+        ],
     )
     rk = risk.agg(
         F.count_if(F.col("risk_bucket") == "Critical").alias("critical"),
-        F.count_if(F.col("risk_bucket").isin("Critical", "High")).alias("high"),
+        F.count_if(F.col("risk_bucket") == "High").alias("high"),
+        F.count(F.lit(1)).alias("scored"),
         F.avg("risk_score").alias("avg_risk"),
     )
     risk_rows = _long(
         rk,
         [
-            ("Critical flows", F.col("critical")),
-            ("Critical or high flows", F.col("high")),
-            ("Average risk score", round_half_up(F.col("avg_risk"), 2)),
+            ("Critical flows", F.col("critical"), "flows"),
+            ("High-risk flows", F.col("high"), "flows"),
+            ("Critical and high share", round_half_up(safe_div((F.col("critical") + F.col("high")) * 100.0, F.col("scored")), 2), "%"),
+            ("Average risk score", round_half_up(F.col("avg_risk"), 2), "score"),
         ],
     )
-    parts = [traffic, bin_rows, mc_rows, an_rows, risk_rows]
+    segments = risk.groupBy("proto", "service", "state").agg(F.count(F.lit(1)).alias("flows"), F.avg("risk_score").alias("mean_risk"))
+    risky = segments.where(F.col("flows") >= min_segment_flows).agg(
+        F.count_if(bucket_of("mean_risk").isin("Critical", "High")).alias("segments")
+    )
+    segment_rows = _long(risky, [("High-risk segments", F.col("segments"), "segments")])
+    parts = [traffic, *tops, bin_rows, mc_rows, an_rows, risk_rows, segment_rows]
     if unavailable:
         spark = flows.sparkSession
-        parts.append(spark.createDataFrame([(k, "N/A") for k in unavailable], "kpi string, value string"))
+        parts.append(spark.createDataFrame([(k, "N/A", None) for k in unavailable], "kpi string, value string, unit string"))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -92,7 +92,7 @@ def mann_whitney_tests(flows: DataFrame, cols: list[str] = MWU_COLS) -> DataFram
 
 
 def spearman_matrix(flows: DataFrame, cols: list[str] = SPEARMAN_COLS) -> DataFrame:
-    return spearman(flows, cols, "flow_id")
+    return spearman(flows, cols)
 
 
 def label_correlates(spearman_rows: DataFrame, k: int = 5) -> DataFrame:

@@ -58,4 +58,6 @@ def test_importances(spark, data):
         if rows.count():
             assert rows.where(F.col("importance") > 0).count() <= 20
     perm = jobs.permutation_importance(spark, data)
-    assert perm.count() == len(jobs.feature_spec(spark, data).numeric)
+    drops = {r["feature"]: r["ap_drop"] for r in perm.collect()}
+    assert set(drops) == {*jobs.feature_spec(spark, data).numeric, "proto", "service", "state"}
+    assert max(drops.values()) > 0

@@ -127,12 +127,17 @@ def _pearson(a, b):
     return cov / math.sqrt(sum((x - ma) ** 2 for x in a) * sum((y - mb) ** 2 for y in b))
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
-def test_spearman_both_paths(spark, broadcast_rows):
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10_000_000])
+def test_spearman_with_either_join(spark, broadcast_bytes):
     rnd = random.Random(5)
     rows = [(i, float(rnd.randint(0, 6)), float(rnd.randint(0, 3) + i % 5)) for i in range(150)]
     df = spark.createDataFrame(rows, "k long, a double, b double")
-    got = {(r[0], r[1]): r[2] for r in S.spearman(df, ["a", "b"], "k", broadcast_rows=broadcast_rows).collect()}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(broadcast_bytes))
+    try:
+        got = {(r[0], r[1]): r[2] for r in S.spearman(df, ["a", "b"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     want = _pearson(_avg_ranks([r[1] for r in rows]), _avg_ranks([r[2] for r in rows]))
     pair = [v for (x, y), v in got.items() if {x, y} == {"a", "b"}]
     assert pair and all(v == pytest.approx(want, abs=1e-9) for v in pair)
