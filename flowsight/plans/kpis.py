@@ -60,7 +60,7 @@ def kpi_table(
     hours = attacks.select(utc_floor("stime", 3600).alias("hour"))
     tops = [
         _long(_top(attacks, "attack_cat"), [("Top attack type", F.col("value"), "attack type")]),
-        _long(_top(attacks, "service"), [("Most attacked service", F.col("value"), "service")]),
+        _long(_top(attacks.where(F.col("service") != "none"), "service"), [("Most attacked service", F.col("value"), "service")]),
         _long(_top(attacks, "dsport"), [("Most attacked port", F.col("value"), "port")]),
         _long(_top(hours, "hour"), [("Peak attack hour", F.col("value"), "hour, UTC")]),
         _long(attacks.agg(F.count_distinct("srcip").alias("hosts")), [("Attacking hosts", F.col("hosts"), "hosts")]),
