@@ -45,3 +45,16 @@ def test_top_k_with_ties_and_unusable_vectors(spark):
         scores = sorted((-sum(a * b for a, b in zip(own[q], v)), i) for i, v in own.items() if i != q)[:7]
         expected += [(q, k + 1, i, -s) for k, (s, i) in enumerate(scores)]
     assert got == expected
+
+
+def test_empty_tables(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, source string")
+    sized = source_mix.with_sampling_key(docs)
+    assert source_mix.mix(sized, source_mix.mixing_plan(sized)).count() == 0
+    assert hash_tree.assign_shards(docs, 8).count() == 0
+    rules = spark.createDataFrame([("com", "/", "allow")], "host string, path string, verdict string")
+    pages = spark.createDataFrame([], "page_id long, url string")
+    assert url_filter.judge_urls(pages, rules).count() == 0
+    assert url_filter.judge_urls(spark.createDataFrame([(1, "http://a.com/")], pages.schema), rules.limit(0)).count() == 1
+    vectors = topk_search.integer_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>"))
+    assert topk_search.top_k(vectors, vectors, 3).count() == 0

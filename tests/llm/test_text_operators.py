@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import pytest
@@ -71,6 +72,32 @@ def test_chains_of_near_duplicates_are_one_group(spark):
     assert {r["component_id"] for r in got} == {0}
 
 
+def test_near_duplicates_match_a_comparison_of_all_pairs(spark):
+    # Made-up families of edited texts around the threshold; all texts share one long passage.
+    draw = random.Random(11)
+    rows = []
+    for family in range(12):
+        base = [f"f{family}x{i}" for i in range(draw.randint(40, 160))]
+        for _ in range(10):
+            words = list(base)
+            for _ in range(draw.randint(0, 5)):
+                words[draw.randrange(len(words))] = f"new{draw.random()}"
+            rows.append((len(rows), " ".join([*COMMON.split(), *words])))
+    sets = []
+    for _, text in rows:
+        words = text.split()
+        sets.append({tuple(words[i : i + 5]) for i in range(len(words) - 4)})
+    group = list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 12 < len(set(group)) < len(rows)
+    got = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == dict(enumerate(group))
+
+
 def test_template_lines_go_and_prose_stays(spark):
     names = ["".join(chr(97 + int(d)) for d in str(i)) for i in range(30)]
     rows = [(i, f"{x}o stands alone here\nRead more about item {i} today\nlast {x}a {x}b {x}c") for i, x in enumerate(names)]
@@ -120,3 +147,5 @@ def test_empty_tables(docs):
     assert substring_dedup.remove_repeated_passages(none).count() == 0
     assert jaccard_join.near_duplicates(none).count() == 0
     assert line_templates.drop_template_lines(none).count() == 0
+    labels = docs.sparkSession.createDataFrame([], "doc_id long, quality int")
+    assert quality_lines.judge_quality(none, quality_lines.fit_line_model(none, labels)).count() == 0
