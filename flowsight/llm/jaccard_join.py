@@ -58,6 +58,7 @@ def near_duplicates(docs: DataFrame, most_sketch_bits: int = 29) -> DataFrame:
     known = texts.filter("text is not null and doc_id is not null")
     sketch = build_sketch(known.select("text"), _shingle_keys, sketch_bits(known, _KEYS_PER_BYTE, most_sketch_bits), depth=1)
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
+    del sketch
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -77,6 +78,7 @@ def near_duplicates(docs: DataFrame, most_sketch_bits: int = 29) -> DataFrame:
 
     schema = "doc_id bigint, n_shingles bigint, set_key binary, regions array<bigint>, shingles array<bigint>, parity array<bigint>"
     described = saved(texts.mapInArrow(describe, schema), "shingle-sets")
+    shared.destroy()
     sets = described.filter("set_key is not null and doc_id is not null")
     classes = sets.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     distinct = sets.filter("regions is not null").groupBy("set_key").agg(

@@ -75,8 +75,9 @@ def build_sketch(df: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray],
     merged = df.mapInArrow(partial, schema).groupBy("slice").applyInPandas(merge, schema)
     cells = np.zeros((depth << bits) >> 3, np.uint8)
     width = (1 << SLICE_BITS) >> 3
-    for row in merged.collect():  # at most one row of 8 KB for each slice
-        cells[row["slice"] * width : (row["slice"] + 1) * width] = np.frombuffer(row["cells"], np.uint8)
+    for batch in merged.toArrow().to_batches():  # at most one row of 8 KB for each slice
+        for part, packed in zip(batch.column("slice").to_pylist(), batch.column("cells")):
+            cells[part * width : (part + 1) * width] = np.frombuffer(packed.as_buffer(), np.uint8)
     return RepeatSketch(bits, depth, cells)
 
 
