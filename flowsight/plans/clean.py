@@ -67,9 +67,7 @@ def assign_flow_ids(raw: DataFrame) -> DataFrame:
     if POS_FILE not in raw.columns or POS_ROW not in raw.columns:
         raise ValueError("raw flows need their scan position; load them with keep_position=True")
     split_rank = F.when(F.col("split") == "train", 0).otherwise(1)
-    files = raw.groupBy("split", POS_FILE).agg(
-        F.count(F.lit(1)).alias("_n"), F.max(POS_ROW).alias("_max_row")
-    )
+    files = raw.groupBy("split", POS_FILE).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy(split_rank, F.col(POS_FILE)).rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select(
         "split", POS_FILE, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset")
@@ -133,10 +131,6 @@ def standardise(raw: DataFrame, audit: bool = False) -> DataFrame:
     return out
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def flag_duplicates(df: DataFrame, subset: list[str], flag: str = "is_duplicate", key: str = "flow_id") -> DataFrame:
     """Flag every row that is not the first (lowest ``key``) among rows equal on ``subset``.
 

@@ -152,10 +152,9 @@ def test_chi_square_known_table(spark):
     n = 100
     ra = {"x": 30, "y": 70}
     cb = {"p": 40, "q": 60}
-    chi = sum((o - ra[a] * cb[b] / n) ** 2 / (ra[a] * cb[b] / n) for (a, b), o in obs.items())
     yates = sum((abs(o - ra[a] * cb[b] / n) - 0.5) ** 2 / (ra[a] * cb[b] / n) for (a, b), o in obs.items())
     assert r["dof"] == 1
-    assert r["chi2"] == pytest.approx(yates) or r["chi2"] == pytest.approx(chi)
+    assert r["chi2"] == pytest.approx(yates)
 
 
 def test_ecdf_normalise_counts_ties(spark):
