@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsight.functions import dur_bin_left, pct, round_half_up, safe_div, traffic_label
+from flowsight.functions import dur_bin_left, pct, round_half_up, traffic_label
 from flowsight.operators.quantiles import exact_percentiles
 from flowsight.operators.ranking import ntile_bins
 from flowsight.operators.topk import top_n
@@ -372,11 +372,6 @@ def proto_service_category_matrix(flows: DataFrame) -> DataFrame:
     )
 
 
-def share(num, den):
-    """Plain ratio helper re-exported for jobs that need unrounded shares."""
-    return safe_div(num, den, 0.0)
-
-
 def duration_bins_by_category(flows: DataFrame) -> DataFrame:
     """Flows per right-closed duration bin and attack category, with the bin's attack rate.
 
