@@ -3,7 +3,8 @@
 Lines go through a tree of fixed depth, as log parsers build it: first by number of tokens,
 then by the leading tokens, with numbers masked.  Tokens stand between single spaces.  In a leaf, tokens that few documents have
 at their position are variable fields.  A template is what stays constant; when it recurs in
-enough documents, its lines are boilerplate.
+enough documents, its lines are boilerplate.  Very short and very long lines have no tree: they
+recur only as a whole.
 
 Copies of a document should not turn its prose into boilerplate.  A document counts by the
 smallest and largest hash among its lines, which copies and near copies mostly share.
@@ -18,6 +19,7 @@ from flowsight.session import saved
 
 DEPTH = 3
 MIN_DOCUMENTS = 10
+_BLANKS = " \t\x0b\f\r"
 
 
 def drop_template_lines(
@@ -29,38 +31,44 @@ def drop_template_lines(
     """``docs`` (doc_id, text, any others) without template lines in text; n_dropped is added.
 
     A template needs ``min_documents`` documents and constant tokens in at least the share
-    ``constant`` of its positions.  Lines with fewer or more than ``tokens`` tokens stay:
-    the short ones say too little, and the long ones are prose.  Line order and the spacing
-    of kept lines do not change.  A text of template lines only becomes empty; a null text
+    ``constant`` of its positions.  Lines with fewer or more than ``tokens`` tokens go when the
+    whole line is in ``min_documents`` documents; numbers are masked in the long ones only, as a
+    short line may say nothing but its number.  Blank lines stay.  Line order and the spacing of
+    kept lines do not change.  A text of template lines only becomes empty; a null text
     stays null.  An extra column named n_dropped is replaced.
     """
     docs = docs.drop("n_dropped")
     split = F.split("text", "\n", -1)
-    hashes = F.transform(F.split("text", "\n", -1), lambda x: F.xxhash64(x))
+    hashes = F.transform(split, lambda x: F.xxhash64(x))
     parsed = docs.filter("text is not null").select(
         "doc_id",
         F.xxhash64("text").alias("text_key"),
         F.xxhash64(F.array_min(hashes), F.array_max(hashes)).alias("document"),
+        split.alias("unmasked"),
         F.split(F.regexp_replace("text", "[0-9]+", "#"), "\n", -1).alias("lines"),
     )
     # The whole text is hashed and masked before the lines part, not once for each line.
-    lines = parsed.select("doc_id", "text_key", "document", F.posexplode("lines").alias("at", "line"))
-    lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\x0b\f\r")))
+    lines = parsed.select("doc_id", "text_key", "document", "unmasked", F.posexplode("lines").alias("at", "line"))
+    lines = lines.withColumn("line", F.btrim("line", F.lit(_BLANKS))).filter("line <> ''")
     n = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    lines = lines.withColumn("n", n).filter(F.col("n").between(*tokens))
-    lines = lines.withColumn("leaf", F.xxhash64("n", F.substring_index("line", " ", DEPTH)))
+    lines = lines.withColumn("n", n).withColumn("parted", F.col("n").between(*tokens))
+    short = F.btrim(F.get("unmasked", F.col("at")), F.lit(_BLANKS))
+    lines = lines.withColumn("line", F.when(F.col("n") < tokens[0], short).otherwise(F.col("line"))).drop("unmasked")
+    in_tree = F.xxhash64("n", F.substring_index("line", " ", DEPTH))
+    lines = lines.withColumn("leaf", F.when(F.col("parted"), in_tree).otherwise(F.xxhash64("line")))
 
     leaves = lines.groupBy("leaf").agg(_documents(), F.count("*").alias("rows"))
     leaves = saved(leaves.filter(F.col("documents") & (F.col("rows") >= min_documents)).select("leaf"), "leaves")
     lines = saved(lines.join(leaves, "leaf", "left_semi").drop("n"), "leaf-lines")
 
-    kinds = lines.select("leaf", "line", "document").distinct().groupBy("leaf", "line").agg(F.count("*").alias("documents"))
-    fields = kinds.select("leaf", "line", "documents", F.posexplode(F.split("line", " ")).alias("at", "token"))
+    kinds = lines.select("leaf", "line", "parted", "document").distinct().groupBy("leaf", "line", "parted").agg(F.count("*").alias("documents"))
+    parts = F.when(F.col("parted"), F.split("line", " ")).otherwise(F.array("line"))
+    fields = kinds.select("leaf", "line", "documents", F.size(parts).alias("n"), F.posexplode(parts).alias("at", "token"))
     fixed = fields.groupBy("leaf", "at", "token").agg(F.sum("documents").alias("all")).filter(F.col("all") >= min_documents)
     fields = fields.join(fixed.drop("all"), ["leaf", "at", "token"], "left_semi")
     constants = F.sort_array(F.collect_list(F.struct("at", "token")))
-    templates = fields.groupBy("leaf", "line", "documents").agg(constants.alias("template"))
-    enough = F.size("template") >= constant * F.size(F.split("line", " "))
+    templates = fields.groupBy("leaf", "line", "documents", "n").agg(constants.alias("template"))
+    enough = F.size("template") >= constant * F.col("n")
     templates = saved(templates.filter(enough).withColumn("template", F.xxhash64("template")), "templates")
     recurring = templates.groupBy("leaf", "template").agg(F.sum("documents").alias("all")).filter(F.col("all") >= min_documents)
     boilerplate = templates.join(recurring, ["leaf", "template"], "left_semi").select("leaf", "line")

@@ -107,6 +107,22 @@ def test_template_lines_go_and_prose_stays(spark):
     assert got[99]["text"] is None and got[100]["text"] == "" and got[100]["n_dropped"] == 0
 
 
+def letters(i):
+    return "".join(chr(97 + int(d)) for d in str(i))
+
+
+def without_templates(spark, texts):
+    """The text of each row after template lines went."""
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"] for r in line_templates.drop_template_lines(rows).orderBy("doc_id").collect()]
+
+
+def test_recurring_lines_of_any_length_go(spark):
+    # Made-up pages; a one-word line and a long passage recur, single numbers differ.
+    own = [f"{letters(i)}o stands alone here\n{i}\n\nlast {letters(i)}a {letters(i)}b {letters(i)}c" for i in range(30)]
+    assert without_templates(spark, [f"Menu.\n{x}\n{OTHER} {i}" for i, x in enumerate(own)]) == own
+
+
 def test_quality_counts_of_odd_texts(docs):
     labels = docs.sparkSession.createDataFrame([], "doc_id long, quality int")
     model = quality_lines.fit_line_model(docs, labels)
