@@ -6,13 +6,14 @@ at their position are variable fields.  A template is what stays constant; when
 enough documents, its lines are boilerplate.  Very short and very long lines have no tree: they
 recur only as a whole.
 
-Copies of a document should not turn its prose into boilerplate.  A document counts by the
-smallest and largest hash among its lines, which copies and near copies mostly share.
+A few copies of a document should not turn its prose into boilerplate.  Equal texts count once.
+Near copies are told by the smallest and largest hash among a text's own lines, those that are
+not in enough texts to recur; pages that share all but one line thus stay different documents.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsight.session import saved
@@ -39,41 +40,44 @@ def drop_template_lines(
     """
     docs = docs.drop("n_dropped")
     split = F.split("text", "\n", -1)
-    hashes = F.transform(split, lambda x: F.xxhash64(x))
     parsed = docs.filter("text is not null").select(
         "doc_id",
         F.xxhash64("text").alias("text_key"),
-        F.xxhash64(F.array_min(hashes), F.array_max(hashes)).alias("document"),
         split.alias("unmasked"),
         F.split(F.regexp_replace("text", "[0-9]+", "#"), "\n", -1).alias("lines"),
     )
     # The whole text is hashed and masked before the lines part, not once for each line.
-    lines = parsed.select("doc_id", "text_key", "document", "unmasked", F.posexplode("lines").alias("at", "line"))
+    lines = parsed.select("doc_id", "text_key", "unmasked", F.posexplode("lines").alias("at", "line"))
     lines = lines.withColumn("line", F.btrim("line", F.lit(_BLANKS))).filter("line <> ''")
     n = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     lines = lines.withColumn("n", n).withColumn("parted", F.col("n").between(*tokens))
     short = F.btrim(F.get("unmasked", F.col("at")), F.lit(_BLANKS))
     lines = lines.withColumn("line", F.when(F.col("n") < tokens[0], short).otherwise(F.col("line"))).drop("unmasked")
     in_tree = F.xxhash64("n", F.substring_index("line", " ", DEPTH))
-    lines = lines.withColumn("leaf", F.when(F.col("parted"), in_tree).otherwise(F.xxhash64("line")))
+    lines = lines.withColumn("line_key", F.xxhash64("line"))
+    lines = lines.withColumn("leaf", F.when(F.col("parted"), in_tree).otherwise(F.col("line_key"))).drop("n")
 
-    leaves = lines.groupBy("leaf").agg(_documents(), F.count("*").alias("rows"))
-    leaves = saved(leaves.filter(F.col("documents") & (F.col("rows") >= min_documents)).select("leaf"), "leaves")
-    lines = saved(lines.join(leaves, "leaf", "left_semi").drop("n"), "leaf-lines")
+    holders = saved(lines.select("leaf", "line_key", "text_key").distinct(), "line-keys")
+    leaves = holders.groupBy("leaf").agg(F.count_distinct("text_key").alias("texts")).filter(F.col("texts") >= min_documents)
+    leaves = saved(leaves.select("leaf"), "leaves")
+    lines = saved(lines.join(leaves, "leaf", "left_semi"), "leaf-lines")
+    holders = saved(_documents(holders, min_documents).join(leaves, "leaf", "left_semi").distinct(), "holders")
 
-    kinds = lines.select("leaf", "line", "parted", "document").distinct().groupBy("leaf", "line", "parted").agg(F.count("*").alias("documents"))
+    kinds = lines.select("leaf", "line_key", "line", "parted").distinct()
+    kinds = kinds.join(holders.groupBy("leaf", "line_key").agg(F.count("*").alias("documents")), ["leaf", "line_key"])
     parts = F.when(F.col("parted"), F.split("line", " ")).otherwise(F.array("line"))
-    fields = kinds.select("leaf", "line", "documents", F.size(parts).alias("n"), F.posexplode(parts).alias("at", "token"))
+    fields = kinds.select("leaf", "line_key", "documents", F.size(parts).alias("n"), F.posexplode(parts).alias("at", "token"))
+    fields = saved(fields.withColumn("token", F.xxhash64("token")), "fields")
     fixed = fields.groupBy("leaf", "at", "token").agg(F.sum("documents").alias("all")).filter(F.col("all") >= min_documents)
-    fields = fields.join(fixed.drop("all"), ["leaf", "at", "token"], "left_semi")
+    fields = fields.join(fixed, ["leaf", "at", "token"], "left_semi")
     constants = F.sort_array(F.collect_list(F.struct("at", "token")))
-    templates = fields.groupBy("leaf", "line", "documents", "n").agg(constants.alias("template"))
-    enough = F.size("template") >= constant * F.col("n")
-    templates = saved(templates.filter(enough).withColumn("template", F.xxhash64("template")), "templates")
+    templates = fields.groupBy("leaf", "line_key", "documents", "n").agg(constants.alias("template"))
+    templates = templates.filter(F.size("template") >= constant * F.col("n")).withColumn("template", F.xxhash64("template"))
+    templates = saved(templates.drop("n"), "templates")
     recurring = templates.groupBy("leaf", "template").agg(F.sum("documents").alias("all")).filter(F.col("all") >= min_documents)
-    boilerplate = templates.join(recurring, ["leaf", "template"], "left_semi").select("leaf", "line")
+    boilerplate = templates.join(recurring, ["leaf", "template"], "left_semi").select("leaf", "line_key")
 
-    dropped = lines.join(boilerplate, ["leaf", "line"], "left_semi").groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("dropped"))
+    dropped = lines.join(boilerplate, ["leaf", "line_key"], "left_semi").groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("dropped"))
     dropped = saved(dropped, "dropped-lines").withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
     kept = F.filter(split, lambda _, at: ~F.array_contains("dropped", at))
@@ -85,6 +89,11 @@ def drop_template_lines(
     )
 
 
-def _documents() -> Column:
-    """Whether more than one document has the rows."""
-    return (F.min("document") < F.max("document")).alias("documents")
+def _documents(holders: DataFrame, min_documents: int) -> DataFrame:
+    """``holders`` (leaf, line_key, text_key) with the document that each text counts as."""
+    shared = holders.groupBy("line_key").agg(F.count("*").alias("texts")).filter(F.col("texts") >= min_documents)
+    own = holders.join(shared, "line_key", "left_anti").groupBy("text_key")
+    own = own.agg(F.xxhash64(F.min("line_key"), F.max("line_key")).alias("document"))
+    # A text of shared lines only is a document of its own.
+    document = F.coalesce("document", "text_key").alias("document")
+    return holders.join(own, "text_key", "left").select("leaf", "line_key", document)

@@ -123,6 +123,13 @@ def test_recurring_lines_of_any_length_go(spark):
     assert without_templates(spark, [f"Menu.\n{x}\n{OTHER} {i}" for i, x in enumerate(own)]) == own
 
 
+def test_pages_of_mostly_shared_lines_count_each(spark):
+    # Made-up pages: thirty shared lines and one own line each.
+    menu = [f"{letters(i)} menu {letters(i)}x" for i in range(30)]
+    own = [f"{letters(i)}o stands {letters(i)}p here" for i in range(12)]
+    assert without_templates(spark, ["\n".join([*menu, x]) for x in own]) == own
+
+
 def test_quality_counts_of_odd_texts(docs):
     labels = docs.sparkSession.createDataFrame([], "doc_id long, quality int")
     model = quality_lines.fit_line_model(docs, labels)
