@@ -68,13 +68,13 @@ def drop_template_lines(
     parts = F.when(F.col("parted"), F.split("line", " ")).otherwise(F.array("line"))
     fields = kinds.select("leaf", "line_key", "documents", F.size(parts).alias("n"), F.posexplode(parts).alias("at", "token"))
     fields = saved(fields.withColumn("token", F.xxhash64("token")), "fields")
-    fixed = fields.groupBy("leaf", "at", "token").agg(F.sum("documents").alias("all")).filter(F.col("all") >= min_documents)
+    fixed = _recurring(fields.drop("n"), holders, min_documents)
     fields = fields.join(fixed, ["leaf", "at", "token"], "left_semi")
     constants = F.sort_array(F.collect_list(F.struct("at", "token")))
     templates = fields.groupBy("leaf", "line_key", "documents", "n").agg(constants.alias("template"))
     templates = templates.filter(F.size("template") >= constant * F.col("n")).withColumn("template", F.xxhash64("template"))
     templates = saved(templates.drop("n"), "templates")
-    recurring = templates.groupBy("leaf", "template").agg(F.sum("documents").alias("all")).filter(F.col("all") >= min_documents)
+    recurring = _recurring(templates, holders, min_documents)
     boilerplate = templates.join(recurring, ["leaf", "template"], "left_semi").select("leaf", "line_key")
 
     dropped = lines.join(boilerplate, ["leaf", "line_key"], "left_semi").groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("dropped"))
@@ -97,3 +97,15 @@ def _documents(holders: DataFrame, min_documents: int) -> DataFrame:
     # A text of shared lines only is a document of its own.
     document = F.coalesce("document", "text_key").alias("document")
     return holders.join(own, "text_key", "left").select("leaf", "line_key", document)
+
+
+def _recurring(parts: DataFrame, holders: DataFrame, min_documents: int) -> DataFrame:
+    """What ``parts`` (line_key, documents, leaf, others) say of lines in ``min_documents`` distinct documents."""
+    keys = [c for c in parts.columns if c not in ("line_key", "documents")]
+    counts = parts.groupBy(*keys).agg(F.max("documents").alias("least"), F.sum("documents").alias("most"))
+    counts = saved(counts.filter(F.col("most") >= min_documents), "counts")
+    # Documents are compared only where no single line has enough of them.
+    unsure = parts.join(counts.filter(F.col("least") < min_documents), keys, "left_semi")
+    held = unsure.join(holders, ["leaf", "line_key"]).select(*keys, "document").distinct()
+    found = held.groupBy(*keys).agg(F.count("*").alias("all")).filter(F.col("all") >= min_documents)
+    return counts.filter(F.col("least") >= min_documents).select(*keys).union(found.select(*keys))

@@ -130,6 +130,15 @@ def test_pages_of_mostly_shared_lines_count_each(spark):
     assert without_templates(spark, ["\n".join([*menu, x]) for x in own]) == own
 
 
+def test_a_list_in_one_document_is_no_template(spark):
+    # Made-up recipes: the list stands in one text, and one other text has a line like it.
+    recipe = "\n".join(f"You need {i} grams {letters(i)}" for i in range(12))
+    texts = [recipe, *(f"You need {i} grams {letters(i + 50)}" for i in range(11))]
+    assert without_templates(spark, texts[:2]) == texts[:2]
+    assert without_templates(spark, texts[:9]) == texts[:9]
+    assert without_templates(spark, texts) == [""] * 12
+
+
 def test_quality_counts_of_odd_texts(docs):
     labels = docs.sparkSession.createDataFrame([], "doc_id long, quality int")
     model = quality_lines.fit_line_model(docs, labels)
