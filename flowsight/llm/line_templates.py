@@ -1,8 +1,9 @@
 """Removal of template lines that recur across documents.
 
 Lines go through a tree of fixed depth, as log parsers build it: first by number of tokens,
-then by the leading tokens, with numbers masked.  Tokens stand between single spaces.  In a leaf, tokens that few documents have
-at their position are variable fields.  A template is what stays constant; when it recurs in
+then by the leading tokens, with numbers masked.  Tokens stand between
+spaces and tabs, however many.  In a leaf, tokens that few documents have at their position are
+variable fields.  A template is what stays constant; when it recurs in
 enough documents, its lines are boilerplate.  Very short and very long lines have no tree: they
 recur only as a whole.
 
@@ -21,6 +22,7 @@ from flowsight.session import saved
 DEPTH = 3
 MIN_DOCUMENTS = 10
 _BLANKS = " \t\x0b\f\r"
+_SPACING = r"[\t\x0B\f\r][ \t\x0B\f\r]*| [ \t\x0B\f\r]+"
 
 
 def drop_template_lines(
@@ -44,9 +46,9 @@ def drop_template_lines(
         "doc_id",
         F.xxhash64("text").alias("text_key"),
         split.alias("unmasked"),
-        F.split(F.regexp_replace("text", "[0-9]+", "#"), "\n", -1).alias("lines"),
+        F.split(F.regexp_replace(F.regexp_replace("text", _SPACING, " "), "[0-9]+", "#"), "\n", -1).alias("lines"),
     )
-    # The whole text is hashed and masked before the lines part, not once for each line.
+    # The whole text is hashed, folded and masked before the lines part, not once for each line.
     lines = parsed.select("doc_id", "text_key", "unmasked", F.posexplode("lines").alias("at", "line"))
     lines = lines.withColumn("line", F.btrim("line", F.lit(_BLANKS))).filter("line <> ''")
     n = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1

@@ -139,6 +139,13 @@ def test_a_list_in_one_document_is_no_template(spark):
     assert without_templates(spark, texts) == [""] * 12
 
 
+def test_spacing_does_not_part_template_lines(spark):
+    # Made-up pages: one menu with single spaces, double spaces and tabs.
+    own = [f"{letters(i)}o stands {letters(i)}p here" for i in range(12)]
+    texts = [("Home  News About", "Home\tNews\tAbout", "Home News \t About\r")[i % 3] + f"\n{x}" for i, x in enumerate(own)]
+    assert without_templates(spark, texts) == own
+
+
 def test_quality_counts_of_odd_texts(docs):
     labels = docs.sparkSession.createDataFrame([], "doc_id long, quality int")
     model = quality_lines.fit_line_model(docs, labels)
