@@ -3,11 +3,11 @@
 Each language has a tree of byte contexts of up to three bytes.  A byte is predicted from the
 longest context; one not seen there costs an escape and is predicted from the next shorter
 one.  The statistics are frozen after training, so the code length of every byte after every
-context can be worked out once, and a text is scored by adding up table entries.  The
+context seen can be worked out once, and a text is scored by adding up table entries.  The
 language with the shortest code wins.
 
-Bytes outside the most frequent ones of the training texts share one symbol in the trees and
-are told apart at equal cost, which keeps the tables small.
+All 256 byte values count, so that any script can be learned.  Tables hold only what some
+language has seen; the rest is put together from escapes and shorter contexts.
 """
 
 from __future__ import annotations
@@ -25,19 +25,27 @@ from pyspark.sql.types import StructType
 from flowsight.llm.words import text_blocks, text_bytes
 
 ORDER = 3
-SYMBOLS = 40
 TRAINING_DOCUMENTS = 4000
 TRAINING_CHARACTERS = 20_000
 UNKNOWN = "und"
 
 
+@dataclass(frozen=True)
+class ContextTable:
+    """Bits by language for each of ``grams``, a context with its next byte, and to escape from each context."""
+
+    grams: np.ndarray
+    cost: np.ndarray
+    contexts: np.ndarray
+    escape: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """``symbol`` maps bytes to symbols; ``cost`` has bits by context and symbol, then language."""
+    """``tables`` has one table for each length of context, from none to ``ORDER`` bytes."""
 
     languages: list[str]
-    symbol: np.ndarray
-    cost: np.ndarray
+    tables: list[ContextTable]
 
 
 def fit_language_model(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
@@ -51,41 +59,58 @@ def fit_language_model(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) ->
     ids = usable.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
     sample = usable.select("doc_id", "text", "lang").join(ids, "doc_id").orderBy("doc_id", "text", "lang").limit(documents).toPandas()
     languages = sorted(sample["lang"].unique())
-    texts = {x: np.frombuffer("\n".join(sample["text"][sample["lang"] == x]).encode(), np.uint8) for x in languages}
-    counts = sum((np.bincount(_fold()[t], minlength=256) for t in texts.values()), np.zeros(256, np.int64))
-    common = np.argsort(-counts, kind="stable")[: SYMBOLS - 1]
-    symbol = np.full(256, SYMBOLS - 1)
-    symbol[common] = np.arange(SYMBOLS - 1)
-    symbol = symbol[_fold()]
-    costs = [_code_lengths(symbol[text]) for text in texts.values()]
-    cost = np.stack(costs, axis=1) if costs else np.zeros((SYMBOLS ** (ORDER + 1), 0), np.float32)
-    return LanguageModel(languages, symbol.astype(np.int32), cost)
-
-
-def _fold() -> np.ndarray:
-    """Bytes with A-Z as a-z, and digits and control characters each as one."""
-    fold = np.arange(256)
-    fold[65:91] += 32
-    fold[48:58] = 48
-    fold[:32] = 32
-    return fold
-
-
-def _code_lengths(symbols: np.ndarray) -> np.ndarray:
-    """Bits of each symbol after each context of ``ORDER`` symbols, by escape method C."""
-    chance = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order in range(ORDER + 1):
-        n = max(0, len(symbols) - order)
-        context = np.zeros(n, np.int64)
-        for j in range(order + 1):
-            context = context * SYMBOLS + symbols[j : j + n]
-        seen = np.bincount(context, minlength=SYMBOLS ** (order + 1)).reshape(-1, SYMBOLS)
-        total, kinds = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
-        # The shorter context is the longer one without its first symbol.
-        shorter = np.tile(chance.reshape(-1, SYMBOLS), (SYMBOLS if order else 1, 1))
-        escaped = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0) * shorter
-        chance = np.where(seen > 0, seen / np.maximum(total + kinds, 1), escaped)
-    return -np.log2(chance).astype(np.float32).ravel()
+    texts = {x: np.frombuffer("\n".join(["\n" * ORDER, *sample["text"][sample["lang"] == x]]).encode(), np.uint8) for x in languages}
+    tables: list[ContextTable] = []
+    for _ in range(ORDER + 1 if languages else 0):
+        tables.append(_next_table(list(texts.values()), tables))
+    return LanguageModel(languages, tables)
+
+
+def _next_table(texts: list[np.ndarray], shorter: list[ContextTable]) -> ContextTable:
+    """Bits of each byte after contexts one byte longer than the last of ``shorter``, by escape method C."""
+    order = len(shorter)
+    counts = [np.unique(_grams(text, order), return_counts=True) for text in texts]
+    grams = np.unique(np.concatenate([found for found, _ in counts]))
+    seen = np.zeros((len(grams), len(texts)))
+    for language, (found, times) in enumerate(counts):
+        seen[np.searchsorted(grams, found), language] = times
+    contexts, first, of = np.unique(grams >> np.uint32(8), return_index=True, return_inverse=True)
+    total, kinds = np.add.reduceat(seen, first), np.add.reduceat((seen > 0).astype(float), first)
+    escape = -np.log2(np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0))
+    known = -np.log2(np.maximum(seen, 1) / np.maximum(total + kinds, 1)[of])
+    cost = np.where(seen > 0, known, escape[of] + _bits(shorter, grams, len(texts)))
+    return ContextTable(grams, cost.astype(np.float32), contexts, escape.astype(np.float32))
+
+
+def _grams(data: np.ndarray, order: int) -> np.ndarray:
+    """Each run of ``order`` + 1 bytes as one number."""
+    n = max(0, len(data) - order)
+    grams = np.zeros(n, np.uint32)
+    for j in range(order + 1):
+        grams <<= np.uint32(8)
+        grams |= data[j : j + n]
+    return grams
+
+
+def _bits(tables: list[ContextTable], grams: np.ndarray, languages: int) -> np.ndarray:
+    """Bits by language of the last byte of each of ``grams`` after the longest context in ``tables``."""
+    if not tables:
+        return np.full((len(grams), languages), 8, np.float32)
+    table = tables[-1]
+    grams = grams & np.uint32((1 << 8 * len(tables)) - 1)
+    at, found = _find(table.grams, grams)
+    bits = table.cost[at]
+    new = np.flatnonzero(~found)
+    if len(new):
+        at, found = _find(table.contexts, grams[new] >> np.uint32(8))
+        bits[new] = _bits(tables[:-1], grams[new], languages) + np.where(found[:, None], table.escape[at], 0)
+    return bits
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place in the sorted ``keys`` for each of ``wanted``, and whether it is there."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -127,16 +152,12 @@ def text_costs(model: LanguageModel, text: pa.LargeStringArray) -> tuple[np.ndar
     n, k = len(at) - 1, len(model.languages)
     # ORDER line feeds before each row keep contexts from reaching into the row before.
     length = np.diff(at)
-    padded = np.full(len(data) + ORDER * n, model.symbol[10], np.int32)
-    rows = np.repeat(np.arange(1, n + 1) * ORDER, length)
-    padded[np.arange(len(data)) + rows] = model.symbol[data]
-    context = padded[: len(padded) - ORDER].copy() if len(padded) else padded
-    for j in range(1, ORDER + 1):
-        context *= SYMBOLS
-        context += padded[j : j + len(context)]
-    index = context[np.arange(len(data)) + rows - ORDER]
+    padded = np.full(len(data) + ORDER * n, 10, np.uint8)
+    places = np.arange(len(data)) + np.repeat(np.arange(n) * ORDER, length)
+    padded[places + ORDER] = data
     bits = np.zeros((n, k))
     full = np.flatnonzero(length)
-    if len(full):
-        bits[full] = np.add.reduceat(model.cost[index], at[:-1][full], axis=0, dtype=np.float64)
+    if len(full) and k:
+        costs = _bits(model.tables, _grams(padded, ORDER)[places], k)
+        bits[full] = np.add.reduceat(costs, at[:-1][full], axis=0, dtype=np.float64)
     return bits, length

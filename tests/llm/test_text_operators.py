@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -173,6 +174,16 @@ def test_languages_of_held_out_texts(spark, data_root):
     assert [r["lang_pred"] for r in language_id.identify_languages(odd, model).collect()][:3] == ["und"] * 3
 
 
+def test_rare_scripts_keep_their_letters(spark):
+    # Made-up training texts: few in Greek and Russian among many in Latin letters.
+    latin = "".join(map(chr, range(97, 123))) + " .,;:!?()[]{}<>+-*/=%&$#"
+    rows = [(i, latin * 20, "xx") for i in range(40)] + [(50, "καλημέρα σε όλους", "el"), (51, "доброе утро всем", "ru")]
+    model = language_id.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    pairs = {chr(c): language_id.text_costs(model, pa.array([chr(c)], pa.large_string()))[0][0] for c in (0x3BB, 0x43E)}
+    el, ru = model.languages.index("el"), model.languages.index("ru")
+    assert pairs["λ"][el] + 1 < pairs["λ"][ru] and pairs["о"][ru] + 1 < pairs["о"][el]
+
+
 def test_sentencepiece_round_trip(spark):
     texts = ["Hello world", " lead  two ", "▁a▁▁ b▁", "\x00x\ty\n\nz", "日本 😀é", "", "▁", " ", None, "<unk> <s> <0x0A>", "a" * 50_000]
     model = sentencepiece_codec.unigram_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
