@@ -7,7 +7,7 @@ documents.parquet, and labels.parquet for the quality stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsight.llm import jaccard_join, line_templates, quality_lines, sentencepiece_codec, source_mix
@@ -28,13 +28,16 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one row of each group of near duplicates: the longest text under the smallest id.
 
-    Rows equal in all columns stay once.  Documents without an id are in no group.
+    Documents without an id are in no group; their rows equal in all columns stay once.
     """
     groups = jaccard_join.near_duplicates(docs)
     others = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").distinct().select(*docs.columns)
+    row = F.xxhash64(*docs.columns)
+    same = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), row)).orderBy(F.length("text").desc_nulls_last(), row)
+    kept = docs.join(others, "doc_id", "left_anti").withColumn("_place", F.row_number().over(same))
+    return kept.filter("_place = 1").select(*docs.columns)
 
 
 def source_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

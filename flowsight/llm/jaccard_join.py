@@ -88,11 +88,14 @@ def near_duplicates(docs: DataFrame, most_sketch_bits: int = 29) -> DataFrame:
         F.any_value("shingles").alias("shingles"),
         F.any_value("parity").alias("parity"),
     )
-    groups = connected_components(_links(saved(distinct.drop("set_key"), "distinct-sets")))
+    # A repeated doc_id can belong to several sets; it ties all of them together.
+    several = sets.groupBy("doc_id").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).filter("low < high")
+    ties = sets.select("doc_id", "set_key").join(several.select("doc_id"), "doc_id").join(classes, "set_key")
+    links = _links(saved(distinct.drop("set_key"), "distinct-sets")).union(ties.select("doc_id", "first_id"))
+    groups = connected_components(links)
     named = classes.join(groups, classes.first_id == groups.id, "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component_id")
     )
-    # A repeated doc_id can belong to several sets; its links hold for all of them.
     return described.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left").select(
         "doc_id",
         "n_shingles",

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from flowsight.llm import jaccard_join, language_id, line_templates, quality_lines, sentencepiece_codec, substring_dedup
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -73,6 +74,15 @@ def test_chains_of_near_duplicates_are_one_group(spark):
     assert {r["component_id"] for r in got} == {0}
 
 
+def test_a_repeated_id_ties_its_texts_together(spark):
+    rows = [(9, COMMON), (9, OTHER), (3, OTHER), (12, COMMON), (20, "a b"), (20, "a b c"), (None, "x"), (None, "x"), (None, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = jaccard_join.near_duplicates(docs.filter("doc_id < 20")).collect()
+    assert [r["component_id"] for r in got] == [3] * 4
+    kept = corpus_pipeline.near_duplicates(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(3, OTHER), (20, "a b c"), (None, "x"), (None, "y")]))
+
+
 def test_near_duplicates_match_a_comparison_of_all_pairs(spark):
     # Made-up families of edited texts around the threshold; all texts share one long passage.
     draw = random.Random(11)
