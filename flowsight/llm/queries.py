@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.llm import (
+    hard_negatives,
     hash_tree,
     jaccard_join,
     language_id,
@@ -26,6 +27,7 @@ from flowsight.session import saved
 
 SHARDS = 8
 QUERY_STEP = 20
+ANCHOR_STEP = 100
 VOCABULARY = "piece_bpe_32k.model"
 URL_RULES = [
     ("com", "/", "allow"),
@@ -116,3 +118,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir).select("doc_id", held_out, "text", "lang")
     model = language_id.fit_language_model(docs.filter("not held_out"))
     return language_id.identify_languages(docs.drop("lang"), model)
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; a seventh of the labels is noisy on purpose."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet").withColumn("label", label)
+    vectors = saved(hard_negatives.labelled_vectors(rows), "vectors")
+    return hard_negatives.mine_hard_negatives(vectors, vectors.filter(F.col("id") % ANCHOR_STEP == 0))
