@@ -16,6 +16,7 @@ from flowsight.llm import (
     jaccard_join,
     language_id,
     line_templates,
+    phrase_mining,
     quality_lines,
     sentencepiece_codec,
     source_mix,
@@ -126,3 +127,8 @@ def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = spark.read.parquet(f"{data_dir}/embeddings.parquet").withColumn("label", label)
     vectors = saved(hard_negatives.labelled_vectors(rows), "vectors")
     return hard_negatives.mine_hard_negatives(vectors, vectors.filter(F.col("id") % ANCHOR_STEP == 0))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return phrase_mining.mine_phrases(documents(spark, data_dir).select("lang", "text"))

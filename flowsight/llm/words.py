@@ -61,9 +61,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_starts(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_starts(data: np.ndarray, at: np.ndarray, separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
     """Byte position of each word, and the index of each row's first word (one more at the end)."""
-    solid = ~SPACES[data]
+    solid = ~separators[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     first = at[:-1][at[:-1] < at[1:]]
@@ -72,17 +72,20 @@ def word_starts(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, np.searchsorted(starts, at)
 
 
-def word_hashes(text: pa.LargeStringArray, ignore_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    text: pa.LargeStringArray, ignore_case: bool = False, separators: np.ndarray = SPACES
+) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for each word of all rows, and the index of each row's first word.
 
-    ``ignore_case`` treats A-Z as a-z.
+    ``ignore_case`` treats A-Z as a-z; ``separators`` tells for each byte whether it parts words.
     """
     data, at = text_bytes(text)
-    starts, first = word_starts(data, at)
+    starts, first = word_starts(data, at, separators)
     if not len(starts):
         return np.empty(0, np.uint64), first
     powers, inverse = _powers(len(data))
-    terms = (_BYTE_NO_CASE if ignore_case else _BYTE)[data] * powers[: len(data)]
+    value = np.where(separators, 0, _BYTE_NO_CASE if ignore_case else _BYTE).astype(np.uint64)
+    terms = value[data] * powers[: len(data)]
     return mix(np.add.reduceat(terms, starts) * inverse[starts]), first
 
 
