@@ -28,7 +28,7 @@ _PIECE_ENDS = np.zeros(256, bool)
 _PIECE_ENDS[list(b".,;:!?\n\v\f\r")] = True
 _SEPARATORS = SPACES | _PIECE_ENDS
 _MOST_BITS = 28
-_BLOCK, _FLUSH = 4 << 20, 3_000_000
+_BLOCK, _FLUSH = 2 << 20, 1_500_000
 
 
 def mine_phrases(docs: DataFrame, longest: int = 5, least: int = 100, top: int = 2000, absorb: int = 100) -> DataFrame:
