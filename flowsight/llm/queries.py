@@ -17,6 +17,7 @@ from flowsight.llm import (
     language_id,
     line_templates,
     phrase_mining,
+    pitman_yor,
     quality_lines,
     sentencepiece_codec,
     source_mix,
@@ -132,3 +133,10 @@ def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of each language."""
     return phrase_mining.mine_phrases(documents(spark, data_dir).select("lang", "text"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of each document; a seventh of them is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = pitman_yor.score_texts(documents(spark, data_dir).select("doc_id", "text", (~held_out).alias("learn")))
+    return scores.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
