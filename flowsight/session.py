@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +57,9 @@ def table_path_of_run(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/flowsight/tables-{spark.sparkContext.applicationId}/{name}"
 
 
+_SAVED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the checkpoint folder and read back.
 
@@ -64,4 +68,22 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _SAVED[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables made by ``saved`` that no later step reads.
+
+    Spark deletes shuffle files once the driver has collected the plans that wrote them as
+    garbage, so it is asked to do that now.
+    """
+    for table in tables:
+        path = _SAVED.pop(table, None)
+        if path:
+            spark = table.sparkSession
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    if tables:
+        tables[0].sparkSession.sparkContext._jvm.System.gc()
