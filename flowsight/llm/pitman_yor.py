@@ -23,15 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsight.llm.words import row_of_word, text_blocks, text_bytes, word_hashes
-from flowsight.session import saved
+from flowsight.session import discard, saved
 
 END = b"\n"  # stands in no word
 _WORD = np.uint64(1 << 63)  # marks keys of words; those of byte sequences are smaller
 _MOST_ANSWERS = 1 << 21
+_FLAT = 1 / 256  # the probability of a byte that nothing is known of
 _BLOCK, _FLUSH = 2 << 20, 6_000_000
 
 
-def score_texts(docs: DataFrame, context: int = 6, sweeps: int = 4, burn_in: int = 1, discount: float = 0.6, strength: float = 1.0) -> DataFrame:
+def score_texts(docs: DataFrame, context: int = 5, sweeps: int = 3, burn_in: int = 1, discount: float = 0.6, strength: float = 1.0) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text, learn): figures of the text and its score.
 
     Only rows where ``learn`` is true teach the model, all are scored.  A text is the sequence of
@@ -55,6 +56,7 @@ def score_texts(docs: DataFrame, context: int = 6, sweeps: int = 4, burn_in: int
     probability = byte_probabilities(spelled.select("key", "c"), context, sweeps, burn_in, discount, strength)
     answers = spelled.join(probability, "key").select("key", "n", F.log10("p").alias("value"))
     answers = saved(answers.unionAll(words.select("key", "n", F.col("c").cast("double").alias("value"))), "answers")
+    discard(counts, probability)
     frequent = answers.filter(F.col("n") >= _bounded(answers)).select("key", "value").toArrow()  # at most _MOST_ANSWERS rows
     base = lambda c: np.log10((c + 1) / (tokens + distinct + 1))
     scorer = _scorer(context, frequent, base, ends)
@@ -74,7 +76,7 @@ def score_texts(docs: DataFrame, context: int = 6, sweeps: int = 4, burn_in: int
 
 
 def byte_probabilities(
-    counts: DataFrame, context: int, sweeps: int = 4, burn_in: int = 1, discount: float = 0.6, strength: float = 1.0
+    counts: DataFrame, context: int, sweeps: int = 3, burn_in: int = 1, discount: float = 0.6, strength: float = 1.0
 ) -> DataFrame:
     """(key, p): averaged predictive probability of the last byte of each key after the others.
 
@@ -84,36 +86,44 @@ def byte_probabilities(
     Restaurants of one length are seated at the same time.
     """
     tasks = max(counts.sparkSession.sparkContext.defaultParallelism, counts.count() >> 20)
-    flat = F.lit(1 / 256)
     parents: dict[int, DataFrame] = {}
     samples = []
     for sweep in range(sweeps):
         seated: dict[int, DataFrame] = {}
         guests = counts
         for level in range(context, -1, -1):
-            shorter = F.col("key").bitwiseAND(F.lit((1 << 8 * level) - 1))
-            guests = guests.select("key", "c", shorter.alias("parent"))
+            # Restaurants that share a parent come together with what is known of the parent.
+            shared = F.shiftright("key", 8).bitwiseAND(F.lit(_bytes(level - 1)))
+            rows = guests.select("key", "c", F.lit(None).cast("double").alias("p"), shared.alias("shared"))
             if level in parents:
-                guests = guests.join(parents[level], "parent")
-            else:
-                guests = guests.withColumn("p", flat)
-            dealt = guests.repartition(tasks, F.shiftright("key", 8))
+                rows = rows.unionAll(parents[level].select("key", F.lit(0).cast("bigint"), "p", F.shiftright("key", 8)))
             schema = "key bigint, parent bigint, tables bigint, own double, share double"
-            seated[level] = saved(dealt.mapInArrow(_seater(discount, strength, sweep), schema), "seated")
+            seat = _seater(level, discount, strength, sweep)
+            seated[level] = saved(rows.repartition(tasks, "shared").drop("shared").mapInArrow(seat, schema), "seated")
             guests = seated[level].groupBy(F.col("parent").alias("key")).agg(F.sum("tables").alias("c"))
-        predicted = seated[0].select("key", (F.col("own") + F.col("share") * flat).alias("p"))
+        old = list(parents.values())
+        predicted = seated[0].select("key", (F.col("own") + F.col("share") * _FLAT).alias("p"))
         for level in range(1, context + 1):
-            parents[level] = saved(predicted.select(F.col("key").alias("parent"), "p"), "parents")
-            predicted = seated[level].join(parents[level], "parent").select("key", (F.col("own") + F.col("share") * F.col("p")).alias("p"))
+            parents[level] = saved(predicted, "parents")
+            above = parents[level].withColumnRenamed("key", "parent")
+            predicted = seated[level].join(above, "parent").select("key", (F.col("own") + F.col("share") * F.col("p")).alias("p"))
         if sweep >= burn_in:
-            samples.append(predicted)
+            samples.append(saved(predicted, "predicted"))
+        discard(*old, *seated.values())
     together = samples[0]
     for sample in samples[1:]:
         together = together.unionAll(sample)
-    return together.groupBy("key").agg(F.avg("p").alias("p"))
+    averaged = saved(together.groupBy("key").agg(F.avg("p").alias("p")), "averaged")
+    discard(*samples, *parents.values())
+    return averaged
 
 
-def _seater(discount: float, strength: float, sweep: int, rounds: int = 3) -> Callable:
+def _bytes(n: int) -> int:
+    """A mask of the last ``n`` bytes."""
+    return (1 << 8 * max(0, n)) - 1
+
+
+def _seater(level: int, discount: float, strength: float, sweep: int, rounds: int = 3) -> Callable:
     """Seats whole restaurants: tables of each dish, and what they give to its probability."""
 
     def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,8 +131,16 @@ def _seater(discount: float, strength: float, sweep: int, rounds: int = 3) -> Ca
         if not received:
             return
         rows = pa.Table.from_batches(received).sort_by("key")
-        key, c, p = (rows.column(name).to_numpy() for name in ("key", "c", "p"))
-        rng = np.random.default_rng([sweep, int(key[0]), len(key)])  # a repeated task seats alike
+        of_parent = rows.column("p").is_valid()
+        known, rows = rows.filter(of_parent), rows.filter(pc.invert(of_parent))
+        key, c = (rows.column(name).to_numpy() for name in ("key", "c"))
+        if not len(key):
+            return
+        parent = key & _bytes(level)
+        p = np.full(len(key), _FLAT)
+        if known.num_rows:
+            p = known.column("p").to_numpy()[np.searchsorted(known.column("key").to_numpy(), parent)]
+        rng = np.random.default_rng([sweep, level, int(key[0]), len(key)])  # a repeated task seats alike
         starts = np.flatnonzero(np.r_[True, np.diff(key >> 8) > 0])
         size = np.diff(np.r_[starts, len(key)])
         of_restaurant = lambda x: np.repeat(np.add.reduceat(x, starts), size)
@@ -135,8 +153,8 @@ def _seater(discount: float, strength: float, sweep: int, rounds: int = 3) -> Ca
         everyone = strength + of_restaurant(c)
         own = (c - discount * tables) / everyone
         share = (strength + discount * of_restaurant(tables)) / everyone
-        columns = [rows.column("key"), rows.column("parent"), pa.array(tables), pa.array(own), pa.array(share)]
-        yield from pa.table(columns, ["key", "parent", "tables", "own", "share"]).to_batches(max_chunksize=100_000)
+        table = pa.table([pa.array(x) for x in (key, parent, tables, own, share)], ["key", "parent", "tables", "own", "share"])
+        yield from table.to_batches(max_chunksize=100_000)
 
     return seat
 
