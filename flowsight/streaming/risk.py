@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.plans.risk import RISK_COLS, score_joined
-from flowsight.streaming.sinks import run_available
+from flowsight.streaming.sinks import append_batches, run_available
 
 
 def frozen(df: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def score_stream(rows: DataFrame, thresholds: DataFrame, dim: DataFrame) -> Data
 
 def run_risk_stream(scored: DataFrame, sink_path: str, checkpoint: str) -> None:
     """Run (or resume) the scoring stream into the flow risk table at ``sink_path``."""
-    run_available(scored, checkpoint, sink_path, "append")
+    run_available(scored, checkpoint, append_batches(sink_path))
 
 
 def final_flow_risk(spark: SparkSession, sink_path: str) -> DataFrame:

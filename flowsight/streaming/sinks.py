@@ -1,12 +1,14 @@
-"""Idempotent micro-batch sinks keyed by batch id, and their final read."""
+"""Micro-batch sinks that only append, so that a batch replayed after a failure does no harm."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def append_batches(path: str):
+def append_batches(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each micro-batch to the parquet table at ``path``.
 
     Every row carries its ``batch_id``; a batch replayed after a failure writes the same
@@ -19,22 +21,15 @@ def append_batches(path: str):
     return write
 
 
-def run_available(query_builder, checkpoint: str, sink_path: str, output_mode: str) -> None:
-    """Process everything available now from the checkpointed position, then stop."""
+def run_available(rows: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None]) -> None:
+    """Pass everything available now, from the checkpointed position on, to ``write``; then stop."""
     q = (
-        query_builder.writeStream.outputMode(output_mode)
+        rows.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(append_batches(sink_path))
+        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-
-
-def latest_per_key(spark: SparkSession, sink_path: str, keys: list[str]) -> DataFrame:
-    """Rows of the latest batch for every key (for sinks fed by update-mode aggregations)."""
-    t = spark.read.parquet(sink_path)
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return t.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
