@@ -9,6 +9,9 @@ both steps read them: a range shuffle that ran twice could draw other boundaries
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,11 +102,13 @@ def cumulative_by_value(
         "*", *[F.coalesce(F.sum(w).over(local_w), F.lit(0)).alias(f"_loc_{w}") for w in weights]
     )
     counts = ranged.groupBy(*keys, _PID).agg(*[F.sum(w).alias(w) for w in weights])
-    offsets = _partition_offsets(counts, keys, weights)
+    # Only a key that began in an earlier partition needs an offset: one a partition at most.
+    offsets = _partition_offsets(counts, keys, weights).where(reduce(or_, [F.col(f"_off_{w}") != 0 for w in weights]))
     same = F.lit(True)
     for k in [*keys, _PID]:
         same &= F.col(f"l.{k}").eqNullSafe(F.col(f"o.{k}"))
-    joined = local.alias("l").join(F.broadcast(offsets.alias("o")), same).select("l.*", *[f"o._off_{w}" for w in weights])
+    offset = [F.coalesce(f"o._off_{w}", F.lit(0)).alias(f"_off_{w}") for w in weights]
+    joined = local.alias("l").join(F.broadcast(offsets.alias("o")), same, "left").select("l.*", *offset)
     return joined.select(
         *keys,
         value,
