@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.plans.queries import segment_summary
+from flowsight.session import saved
 from flowsight.sources.tables import reconcile, write_table
 
 
@@ -54,45 +58,65 @@ def build_flow_database(flows: DataFrame, dim: DataFrame, base: str) -> DataFram
     return check
 
 
-def merge_into(target: str, updates: DataFrame, keys: list[str]) -> DataFrame:
+def merge_into(target: str, updates: DataFrame, keys: list[str], buckets: int = 64) -> DataFrame:
     """Upsert ``updates`` into the keyed parquet table at ``target`` and return the new contents.
 
-    Rows whose key exists are replaced, others inserted; updates sharing a key collapse to
-    one row.  Each merge writes a new version folder (``target/v=<n>``) and never touches
-    the current one, so a failed merge leaves the table as it was; readers take the
-    highest version.  Re-merging the same rows yields the same contents.
+    Rows whose key exists are replaced, others inserted; of updates sharing a key one stands.
+    The table lies in hash buckets, whose number the first merge fixes; choose it so that a
+    bucket is some hundred MB.  A merge reads the buckets that its keys fall into and rewrites
+    those where a row really changes, so merging the same rows again writes nothing.  New
+    buckets go to a folder ``v=<n>`` of their own: a failed merge leaves the table as it was.
     """
     spark = updates.sparkSession
-    version = _latest_version(spark, target)
-    incoming = updates.dropDuplicates(keys)
-    if version is None:
-        merged = incoming
-        nxt = 0
-    else:
-        current = spark.read.parquet(f"{target}/v={version}")
-        kept = current.join(incoming.select(*keys), keys, "left_anti").select(*updates.columns)
-        merged = kept.unionByName(incoming)
-        nxt = version + 1
-    return write_table(merged, f"{target}/v={nxt}")
-
-
-def read_merged(spark, target: str) -> DataFrame:
-    """Current contents of a table maintained by ``merge_into``."""
-    version = _latest_version(spark, target)
-    if version is None:
-        raise FileNotFoundError(target)
-    return spark.read.parquet(f"{target}/v={version}")
-
-
-def _latest_version(spark, target: str) -> int | None:
+    folder, buckets, current = _buckets(spark, target, buckets)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int").alias("bucket")
+    incoming = saved(updates.dropDuplicates(keys).select("*", bucket), "incoming")
+    asked = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+    stored = _read_buckets(spark, current, asked, incoming)
+
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in updates.columns if c not in keys]
+    at = [F.col(f"new.{c}") == F.col(f"old.{c}") for c in ["bucket", *keys]]
+    changed = saved(incoming.alias("new").join(stored.alias("old"), reduce(and_, at + same), "left_anti"), "changed")
+    hit = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
+    if hit:
+        kept = stored.where(F.col("bucket").isin(hit)).join(changed.select("bucket", *keys), ["bucket", *keys], "left_anti")
+        version = 1 + max((v for v, _ in current.values()), default=-1)
+        rows = kept.select(*incoming.columns).unionByName(changed).hint("rebalance", "bucket")
+        rows.write.partitionBy("bucket").parquet(f"{folder}/v={version}")
+    return read_merged(spark, target, updates)
+
+
+def read_merged(spark: SparkSession, target: str, like: DataFrame) -> DataFrame:
+    """Contents of a table maintained by ``merge_into``, with the columns of ``like``."""
+    _, _, current = _buckets(spark, target, 1)
+    return _read_buckets(spark, current, list(current), like).select(*like.columns)
+
+
+def _read_buckets(spark: SparkSession, current: dict[int, tuple[int, str]], wanted: list[int], like: DataFrame) -> DataFrame:
+    columns = like.drop("bucket")
+    paths = [current[b][1] for b in wanted if b in current]
+    if not paths:
+        return columns.limit(0).withColumn("bucket", F.lit(None).cast("int"))
+    rows = spark.read.schema(columns.schema).parquet(*paths)
+    return rows.withColumn("bucket", F.regexp_extract(F.col("_metadata.file_path"), "/bucket=([0-9]+)/", 1).cast("int"))
+
+
+def _buckets(spark: SparkSession, target: str, buckets: int) -> tuple[str, int, dict[int, tuple[int, str]]]:
+    """Folder of the table, its number of buckets, and each bucket's newest version and path."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    versions = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
-    return max(versions) if versions else None
+    root = jvm.org.apache.hadoop.fs.Path(target)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def numbered(path, name: str) -> list[tuple[int, object]]:
+        found = [status.getPath() for status in fs.listStatus(path)] if fs.exists(path) else []
+        return sorted(((int(p.getName()[len(name) :]), p) for p in found if p.getName().startswith(name)), key=lambda x: x[0])
+
+    made = numbered(root, "buckets=")
+    if not made:
+        return f"{target}/buckets={buckets}", buckets, {}
+    buckets, folder = made[0]
+    current = {}
+    for version, path in numbered(folder, "v="):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+            current |= {b: (version, p.toString()) for b, p in numbered(path, "bucket=")}
+    return folder.toString(), buckets, current
