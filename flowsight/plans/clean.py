@@ -131,35 +131,27 @@ def standardise(raw: DataFrame, audit: bool = False) -> DataFrame:
     return out
 
 
-def flag_duplicates(df: DataFrame, subset: list[str], flag: str = "is_duplicate", key: str = "flow_id") -> DataFrame:
-    """Flag every row that is not the first (lowest ``key``) among rows equal on ``subset``.
+def flag_repeats(df: DataFrame, subset: list[str], key: str = "flow_id") -> DataFrame:
+    """Flag repeats: ``is_duplicate`` within a split, ``in_both_splits`` for test rows found in training.
 
-    Nulls compare equal.  Skew-safe: groups are collapsed by a partial aggregation before
-    the shuffle, and the flag comes back through a join on the unique key, so a group
-    holding a third of all rows never lands in one task.
-    """
-    firsts = df.groupBy(*subset).agg(F.min(key).alias("_first_key")).select("_first_key")
-    return (
-        df.join(firsts, df[key] == firsts["_first_key"], "left")
-        .withColumn(flag, F.col("_first_key").isNull().cast("int"))
-        .drop("_first_key")
-    )
-
-
-def flag_seen_in(df: DataFrame, ref: DataFrame, subset: list[str], flag: str, where: Column | None = None) -> DataFrame:
-    """Flag rows of ``df`` (optionally only those matching ``where``) whose ``subset`` tuple occurs in ``ref``.
+    Rows are the same if they agree in ``subset``, nulls included.  All but the one with the
+    lowest ``key`` (unique) of a split are duplicates.
 
-    Exact, null-safe equality.  The reference side is reduced to distinct tuples first;
-    AQE splits a skewed probe partition when one tuple dominates.
+    Only two 64-bit hashes of each row are compared, which tell even 10^15 rows apart.  Whole rows
+    move once, to meet the table of flagged keys; Spark broadcasts that table when it is small.
     """
-    keys = ref.select(*subset).distinct().withColumn("_seen", F.lit(1))
-    aliased = keys.select(*[F.col(c).alias(f"_k_{c}") for c in subset], "_seen")
-    cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(aliased[f"_k_{c}"]) for c in subset])
-    joined = df.join(aliased, cond, "left")
-    hit = F.col("_seen").isNotNull()
-    if where is not None:
-        hit = hit & where
-    return joined.withColumn(flag, hit.cast("int")).drop("_seen", *[f"_k_{c}" for c in subset])
+    nulls = F.array(*[F.col(c).isNull() for c in subset])
+    alike = [F.xxhash64(F.lit(seed), nulls, *subset).alias(f"_h{seed}") for seed in (1, 2)]
+    marks = df.select(F.col(key).alias("_key"), "split", *alike)
+    first = lambda split: F.min(F.when(F.col("split") == split, F.col("_key"))).alias(f"_{split}")
+    groups = marks.groupBy("_h1", "_h2").agg(first("train"), first("test"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    in_test = F.col("split") == "test"
+    repeated = (F.col("_key") != F.when(in_test, F.col("_test")).otherwise(F.col("_train"))).cast("int")
+    seen = (in_test & F.col("_train").isNotNull()).cast("int")
+    flagged = marks.join(groups, ["_h1", "_h2"]).select("_key", repeated.alias("is_duplicate"), seen.alias("in_both_splits"))
+    flagged = flagged.where("is_duplicate + in_both_splits > 0")
+    joined = df.join(flagged, F.col(key) == F.col("_key"), "left").drop("_key")
+    return joined.fillna(0, ["is_duplicate", "in_both_splits"])
 
 
 def add_derived(df: DataFrame) -> DataFrame:
@@ -183,10 +175,7 @@ def add_derived(df: DataFrame) -> DataFrame:
 def clean_flows(raw: DataFrame, audit: bool = False) -> DataFrame:
     """The clean fact table from the raw union (loaded with ``keep_position=True``)."""
     std = standardise(assign_flow_ids(raw), audit=audit)
-    std = flag_duplicates(std, FEATURE_COLS + ["split"])
-    train = std.where(F.col("split") == "train")
-    std = flag_seen_in(std, train, FEATURE_COLS, "in_both_splits", where=F.col("split") == "test")
-    out = add_derived(std.withColumnRenamed("id", "orig_id"))
+    out = add_derived(flag_repeats(std, FEATURE_COLS).withColumnRenamed("id", "orig_id"))
     return out.select(*CLEAN_COLS, *(AUDIT_COLS if audit else []))
 
 
