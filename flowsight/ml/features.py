@@ -111,10 +111,3 @@ def _encoder(spec: FeatureSpec) -> Pipeline:
 def transform(df: DataFrame, spec: FeatureSpec, keep: list[str]) -> DataFrame:
     """``keep`` columns plus the assembled ``features`` vector."""
     return spec.encoder.transform(_project(df, spec, keep)).select(*keep, "features")
-
-
-def feature_plan(spec: FeatureSpec) -> list[tuple[str, str, float | None, float | None]]:
-    """(feature, transform, centre, scale) rows describing the fitted preprocessing."""
-    rows = [(c, "log1p+robust" if c in spec.logged else "robust", spec.median[c], spec.iqr[c]) for c in spec.numeric]
-    rows += [(n, "one-hot", None, None) for n in spec.names[len(spec.numeric):]]
-    return rows

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsight.functions import bucket_of, round_half_up, safe_div
-from flowsight.plans.hosts import utc_floor
 
 
 def _long(df: DataFrame, items: list[tuple[str, F.Column, str]]) -> DataFrame:
@@ -57,7 +56,10 @@ def kpi_table(
             ("Attack rate", round_half_up(safe_div(F.col("attacks") * 100.0, F.col("flows")), 2), "%"),
         ],
     )
-    hours = attacks.select(utc_floor("stime", 3600).alias("hour"))
+    # Formatted from days and hours since the epoch: a timestamp would print in the session's time zone.
+    hour = F.floor(F.unix_seconds("stime") / 3600)
+    clock = F.format_string("%s %02d:00:00", F.date_from_unix_date(F.floor(hour / 24).cast("int")).cast("string"), F.pmod(hour, F.lit(24)))
+    hours = attacks.select(clock.alias("hour"))
     tops = [
         _long(_top(attacks, "attack_cat"), [("Top attack type", F.col("value"), "attack type")]),
         _long(_top(attacks.where(F.col("service") != "none"), "service"), [("Most attacked service", F.col("value"), "service")]),
