@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from flowsight.ml.sampling import holdout
 from flowsight.plans import clean as C
 from flowsight.plans import database as DB
+from flowsight.plans import drift as D
 from flowsight.plans import hosts as H
 from flowsight.plans import risk as R
 from flowsight.plans import patterns as T
@@ -246,6 +247,10 @@ def label_correlates(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.label_correlates(spearman_matrix(spark, data_dir))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.feature_drift(flows(spark, data_dir))
+
+
 def skewed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.skewed_features(flows(spark, data_dir))
 
@@ -261,6 +266,10 @@ def hourly_attack_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.hourly_attack_trend(flows(spark, data_dir))
 
 
+def port_scan_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.port_scan_hosts(flows(spark, data_dir))
+
+
 def approx_peers_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.approx_peers_per_host(flows(spark, data_dir))
 
@@ -404,6 +413,22 @@ def anomaly_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly_models(spark, data_dir)[1]
 
 
+def local_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outlier factor of every test flow against the normal training flows."""
+    from flowsight.ml.outliers import local_outlier_scores as score
+
+    normal = _split(spark, data_dir, "train").where(F.col("label") == 0)
+    return score(normal, _split(spark, data_dir, "test"), ["orig_id", "label", "attack_cat"])
+
+
+def calibrated_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrated attack probability and alert of every test flow; also writes threshold and curve."""
+    from flowsight.ml.calibration import calibrated_alerts as alerts
+
+    out_dir = scratch_path(spark, "alerts")
+    return alerts(_split(spark, data_dir, "train"), _split(spark, data_dir, "test"), out_dir, ["orig_id", "label"]).scored
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importances of the chosen tree-ensemble models (top 20 named, others 0).
 
@@ -434,12 +459,12 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_window_attack_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream both splits into ten-minute window counts per service (fresh sink and checkpoint)."""
+    """Stream both splits into ten-minute window counts per service (fresh table and checkpoint)."""
     from flowsight.streaming.windows import run_window_counts
 
     base = scratch_path(spark, "window_counts")
     return run_window_counts(
-        spark, table_path(data_dir, "flow_train"), table_path(data_dir, "flow_test"), f"{base}/table", f"{base}/checkpoint"
+        spark, table_path(data_dir, "flow_train"), table_path(data_dir, "flow_test"), f"{base}/counts", f"{base}/checkpoint"
     )
 
 
