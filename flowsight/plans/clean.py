@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowsight.sources.catalog import CATEGORY_FIXES
-from flowsight.sources.flows import FLOW_COLUMNS, POS_FILE, POS_ROW
+from flowsight.sources.flows import FLOW_COLUMNS, POS_BLOCK, POS_FILE, POS_ROW, POSITION
 
 # Every flow column but the record number: the identity of a flow for duplicate checks.
 FEATURE_COLS = [n for n, _ in FLOW_COLUMNS if n != "id"]
@@ -58,25 +58,20 @@ def _canonical_category(raw_cat: Column) -> Column:
 
 
 def assign_flow_ids(raw: DataFrame) -> DataFrame:
-    """Add ``flow_id`` = position in train-then-test file order, counted from 1.
+    """Add ``flow_id`` = position in train-then-test file order, counted from 1 without gaps.
 
-    Uses the per-file row index of the scan plus per-file offsets, so no global sort or
-    single-partition window touches the fact rows; only the per-file counts (one row per
-    input file) are ordered, and that table is broadcast.
+    Rows are numbered within the blocks that the scan reads, and moved up by the rows of earlier
+    blocks.  No global sort or single-partition window touches the fact rows: only the table of
+    counts, with a row for each block, is put in order.
     """
-    if POS_FILE not in raw.columns or POS_ROW not in raw.columns:
+    if not set(POSITION) <= set(raw.columns):
         raise ValueError("raw flows need their scan position; load them with keep_position=True")
-    split_rank = F.when(F.col("split") == "train", 0).otherwise(1)
-    files = raw.groupBy("split", POS_FILE).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(split_rank, F.col(POS_FILE)).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.select(
-        "split", POS_FILE, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset")
-    )
-    return (
-        raw.join(F.broadcast(offsets), ["split", POS_FILE])
-        .withColumn("flow_id", (F.col("_offset") + F.col(POS_ROW) + 1).cast("bigint"))
-        .drop("_offset", POS_FILE, POS_ROW)
-    )
+    block = ["split", POS_FILE, POS_BLOCK]
+    counts = raw.groupBy(*block).agg(F.count(F.lit(1)).alias("_n"), F.min(POS_ROW).alias("_first"))
+    earlier = Window.orderBy(F.col("split") != "train", POS_FILE, POS_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*block, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    numbered = raw.join(offsets, block).withColumn("flow_id", (F.col("_offset") + F.col(POS_ROW)).cast("bigint"))
+    return numbered.drop("_offset", *POSITION)
 
 
 def standardise(raw: DataFrame, audit: bool = False) -> DataFrame:

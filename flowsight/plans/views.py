@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.functions import dur_bin_left
+from flowsight.operators.metrics import confusion_long
 from flowsight.operators.topk import top_n
 from flowsight.plans.queries import attack_by_type, kpi_overview
-from flowsight.plans.risk import segment_risk
+from flowsight.plans.risk import export_flow_rows, risk_bucket_summary, segment_risk
 from flowsight.sources.tables import write_table
 
 BASE_VIEWS = ("v_kpi_overview", "v_attack_by_type", "v_protocol_service_matrix", "v_attack_by_state", "v_attack_by_duration_bin")
@@ -48,6 +49,23 @@ def register_risk_views(risk: DataFrame, segments: int = 50) -> None:
         view.createOrReplaceTempView(name)
 
 
+def export_dashboard(risk: DataFrame, flows: DataFrame, dim: DataFrame, folder: str) -> DataFrame:
+    """Write the dashboard's files under ``folder`` and return the flow rows as read back.
+
+    flows: every scored flow, as Parquet.  As CSV with a header: attack_by_type, risk_buckets
+    and confusion, the true against the predicted attack types.
+    """
+    classes = dim.select(F.col("attack_cat").alias("class_name"))
+    tables = {
+        "attack_by_type": attack_by_type(flows, dim),
+        "risk_buckets": risk_bucket_summary(risk),
+        "confusion": confusion_long(risk, "attack_cat", "pred_attack_cat", classes),
+    }
+    for name, table in tables.items():
+        write_table(table, f"{folder}/{name}", "csv")
+    return write_table(export_flow_rows(risk), f"{folder}/flows")
+
+
 def export_views(spark: SparkSession, names: Iterable[str], folder: str) -> None:
     """Write each view as CSV with a header into a folder of its name."""
     for name in names:

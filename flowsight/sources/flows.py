@@ -33,9 +33,12 @@ FLOW_NAMES = [n for n, _ in FLOW_COLUMNS]
 # Output order of the raw union: every column but the record number, then id and split.
 RAW_ORDER = [n for n in FLOW_NAMES if n != "id"] + ["id", "split"]
 
-# Hidden position columns carried from the scan so that file order can become a key.
+# Hidden position columns carried from the scan so that file order can become a key: the file, the
+# block of it that one task reads, and a number that rises by one from row to row of the block.
 POS_FILE = "_src_file"
+POS_BLOCK = "_src_block"
 POS_ROW = "_src_row"
+POSITION = [POS_FILE, POS_BLOCK, POS_ROW]
 
 
 def normalise_name(name: str) -> str:
@@ -50,7 +53,7 @@ def conform(df: DataFrame, source: str = "input") -> DataFrame:
     missing = [n for n in FLOW_NAMES if n not in have]
     if missing:
         raise ValueError(f"{source}: missing required flow columns {missing}")
-    extra = [c for c in renamed.columns if c in (POS_FILE, POS_ROW)]
+    extra = [c for c in renamed.columns if c in POSITION]
     return renamed.select(*[F.col(n).cast(t).alias(n) for n, t in FLOW_COLUMNS], *extra)
 
 
@@ -60,30 +63,31 @@ def read_flow_file(
     """Read one split of flow records and tag it.
 
     ``fmt`` is ``parquet`` or ``csv`` (headered, UTF-8 with optional byte-order mark).
-    With ``keep_position`` the scan also yields the source file and the row index inside
-    it, so that a global key in file order can be assigned without a global sort.
+    With ``keep_position`` the scan also yields each row's place (``POSITION``), so that a
+    global key in file order can be assigned without a global sort.
     """
     if fmt == "csv":
         # Every column is read as text and cast afterwards: the header decides the names,
         # the declared schema decides the types.
         raw = spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
         if keep_position:
-            raw = raw.withColumn(POS_FILE, F.col("_metadata.file_path")).withColumn(
-                POS_ROW, F.monotonically_increasing_id()
-            )
+            block = F.col("_metadata.file_block_start")
+            raw = raw.select("*", *_position(block, F.monotonically_increasing_id()))
     elif fmt == "parquet":
         raw = spark.read.parquet(path)
         if keep_position:
-            raw = raw.withColumn(POS_FILE, F.col("_metadata.file_path")).withColumn(
-                POS_ROW, F.col("_metadata.row_index")
-            )
+            raw = raw.select("*", *_position(F.lit(0).cast("bigint"), F.col("_metadata.row_index")))
     else:
         raise ValueError(f"unsupported flow file format {fmt!r}")
     out = conform(raw, path).withColumn("split", F.lit(split))
-    cols = RAW_ORDER + ([POS_FILE, POS_ROW] if keep_position else [])
+    cols = RAW_ORDER + (POSITION if keep_position else [])
     return out.select(*cols)
 
 
+def _position(block: F.Column, row: F.Column) -> list[F.Column]:
+    return [F.col("_metadata.file_path").alias(POS_FILE), block.alias(POS_BLOCK), row.alias(POS_ROW)]
+
+
 def load_raw(
     spark: SparkSession,
     train_path: str,

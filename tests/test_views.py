@@ -35,9 +35,14 @@ def test_base_views_come_before_risk_views(spark, small_dir, tmp_path):
 
     score = F.when(F.col("label") == 1, F.pmod("orig_id", F.lit(100)).cast("double")).otherwise(5.0)
     risk = flows.where("split = 'test'").select(
-        "flow_id", "proto", "service", "state", "label", score.alias("risk_score"), F.col("label").alias("pred_attack"),
+        "flow_id", "proto", "service", "state", "label", "attack_cat", score.alias("risk_score"), F.col("label").alias("pred_attack"),
         F.col("attack_cat").alias("pred_attack_cat"), F.when(score < 50, "Low").otherwise("High").alias("risk_bucket"),
     )
+    exported = views.export_dashboard(risk, flows, jobs.dim(spark, small_dir), f"{tmp_path}/export")
+    assert exported.count() == risk.count() and {"traffic", "bucket_order"} < set(exported.columns)
+    read = lambda name: spark.read.option("header", True).option("inferSchema", True).csv(f"{tmp_path}/export/{name}")
+    assert read("attack_by_type").agg(F.sum("flows")).first()[0] == flows.count()
+    assert read("risk_buckets").count() == 4 and read("confusion").count() >= 100
     views.register_risk_views(risk)
     got = {r["view_name"]: r for r in views.describe_views(spark).collect()}
     assert list(got) == [*views.BASE_VIEWS, *views.RISK_VIEWS]
