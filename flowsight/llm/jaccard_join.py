@@ -6,7 +6,7 @@ pivot differ by more than the threshold need no comparison.  Documents without a
 shingle all lie at the same distance from each other, where no pivot can part them.  Regions
 are therefore formed around shingles: of each document its rarest ones, as many as a partner
 must share at least one of.  Most documents have so many shingles of their own that they
-enter no region at all.
+enter no region at all, and those of a passage that many texts quote come last.
 
 Inside a region every member is compared with the pivots.  The region is finished when all
 members that were no pivots themselves are connected; else the outsiders become the next
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsight.llm.components import connected_components
-from flowsight.llm.repeat_sketch import build_sketch, sketch_bits
+from flowsight.llm.repeat_sketch import COMMON, build_sketch, sketch_bits
 from flowsight.llm.words import text_blocks, window_hashes, word_hashes
 from flowsight.session import saved
 
@@ -56,7 +56,7 @@ def near_duplicates(docs: DataFrame, most_sketch_bits: int = 29) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     known = texts.filter("text is not null and doc_id is not null")
-    sketch = build_sketch(known.select("text"), _shingle_keys, sketch_bits(known, _KEYS_PER_BYTE, most_sketch_bits), depth=1)
+    sketch = build_sketch(known.select("text"), _shingle_keys, sketch_bits(known, _KEYS_PER_BYTE, most_sketch_bits), depth=1, most=COMMON)
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
     del sketch
 
@@ -68,6 +68,7 @@ def near_duplicates(docs: DataFrame, most_sketch_bits: int = 29) -> DataFrame:
                 keys.append(blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
                 region = own[shared.value.maybe_repeated(own)]
                 alone = len(own) - len(region)
+                region = region[np.argsort(shared.value.maybe_common(region), kind="stable")]
                 region = region[: max(0, len(own) - (PERCENT * len(own) + 99) // 100 + 1 - alone)]
                 rare.append(region.view(np.int64) if len(region) else None)
                 sets.append(own.view(np.int64) if len(region) else None)
