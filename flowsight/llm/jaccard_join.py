@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from flowsight.llm.components import connected_components
 from flowsight.llm.repeat_sketch import COMMON, build_sketch, sketch_bits
 from flowsight.llm.words import text_blocks, window_hashes, word_hashes
-from flowsight.session import saved
+from flowsight.session import discard, saved
 
 SHINGLE = 5
 PERCENT = 80
@@ -80,8 +80,8 @@ def near_duplicates(docs: DataFrame, most_sketch_bits: int = 29) -> DataFrame:
     schema = "doc_id bigint, n_shingles bigint, set_key binary, regions array<bigint>, shingles array<bigint>, parity array<bigint>"
     described = saved(texts.mapInArrow(describe, schema), "shingle-sets")
     shared.destroy()
+    sized = saved(described.select("doc_id", "n_shingles", "set_key"), "set-sizes")
     sets = described.filter("set_key is not null and doc_id is not null")
-    classes = sets.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     distinct = sets.filter("regions is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("id"),
         F.any_value("n_shingles").alias("n"),
@@ -89,15 +89,20 @@ def near_duplicates(docs: DataFrame, most_sketch_bits: int = 29) -> DataFrame:
         F.any_value("shingles").alias("shingles"),
         F.any_value("parity").alias("parity"),
     )
+    distinct = saved(distinct.drop("set_key"), "distinct-sets")
+    discard(described)
+    sets = sized.filter("set_key is not null and doc_id is not null")
+    classes = sets.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     # A repeated doc_id can belong to several sets; it ties all of them together.
     several = sets.groupBy("doc_id").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).filter("low < high")
     ties = sets.select("doc_id", "set_key").join(several.select("doc_id"), "doc_id").join(classes, "set_key")
-    links = _links(saved(distinct.drop("set_key"), "distinct-sets")).union(ties.select("doc_id", "first_id"))
+    links = _links(distinct).union(ties.select("doc_id", "first_id"))
     groups = connected_components(links)
+    discard(distinct)
     named = classes.join(groups, classes.first_id == groups.id, "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component_id")
     )
-    return described.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left").select(
+    return sized.join(named, "set_key", "left").select(
         "doc_id",
         "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),

@@ -17,10 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsight.session import saved
+from flowsight.session import discard, saved
 
 DEPTH = 3
 MIN_DOCUMENTS = 10
+_MOST_SENT = 2_000_000  # texts whose dropped lines are sent to all workers, some 50 bytes each
 _BLANKS = " \t\x0b\f\r"
 _SPACING = r"[\t\x0B\f\r][ \t\x0B\f\r]*| [ \t\x0B\f\r]+"
 
@@ -59,10 +60,13 @@ def drop_template_lines(
     lines = lines.withColumn("line_key", F.xxhash64("line"))
     lines = lines.withColumn("leaf", F.when(F.col("parted"), in_tree).otherwise(F.col("line_key"))).drop("n")
 
-    holders = saved(lines.select("leaf", "line_key", "text_key").distinct(), "line-keys")
+    # Splitting and masking cost far more than reading the lines again.
+    whole = saved(lines, "lines")
+    holders = saved(whole.select("leaf", "line_key", "text_key").distinct(), "line-keys")
     leaves = holders.groupBy("leaf").agg(F.count_distinct("text_key").alias("texts")).filter(F.col("texts") >= min_documents)
     leaves = saved(leaves.select("leaf"), "leaves")
-    lines = saved(lines.join(leaves, "leaf", "left_semi"), "leaf-lines")
+    lines = saved(whole.join(leaves, "leaf", "left_semi"), "leaf-lines")
+    discard(whole)
     holders = saved(_documents(holders, min_documents).join(leaves, "leaf", "left_semi").distinct(), "holders")
 
     kinds = lines.select("leaf", "line_key", "line", "parted").distinct()
@@ -80,7 +84,11 @@ def drop_template_lines(
     boilerplate = templates.join(recurring, ["leaf", "template"], "left_semi").select("leaf", "line_key")
 
     dropped = lines.join(boilerplate, ["leaf", "line_key"], "left_semi").groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("dropped"))
-    dropped = saved(dropped, "dropped-lines").withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
+    dropped = saved(dropped, "dropped-lines")
+    discard(lines, holders, templates)
+    if dropped.count() <= _MOST_SENT:  # else the texts have to move
+        dropped = F.broadcast(dropped)
+    dropped = dropped.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
     kept = F.filter(split, lambda _, at: ~F.array_contains("dropped", at))
     return (
