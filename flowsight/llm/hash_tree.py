@@ -1,10 +1,10 @@
 """Sharding by a hierarchical weighted hash tree.
 
-Regions hold racks and racks hold shards.  At each level every child draws a number from the
-row's key and its own name, scaled by its weight, and the highest draw wins.  A child's draw
-doesn't depend on its siblings, so when a weight changes, rows move only into or out of that
-subtree.  A shard added later gets a region of its own: the weights of the others stay as
-they are, and rows move to the new shard alone.
+Regions hold racks and racks hold shards.  Each shard draws a number from the row's key and its
+own, scaled by its weight.  A rack draws the best number of its shards and a region that of its
+racks, and the row goes down to wherever the highest draw came from.  Draws don't depend on
+siblings, so when the weight of a shard, a rack or a region changes, rows move only into or out
+of that subtree, and one more shard takes rows only into itself.
 """
 
 from __future__ import annotations
@@ -16,49 +16,40 @@ from flowsight.session import saved
 
 _BUCKET_ROWS = 10_000
 
-Tree = dict[str, "Tree | int"]
+Shard = tuple[int, float]  # number and weight
+Tree = list["Tree | Shard"]
 
 
-def even_tree(n_shards: int, racks: int = 2, shards: int = 2) -> Tree:
-    """``n_shards`` shards of equal weight in racks of ``shards`` and regions of ``racks``."""
-    tree: Tree = {}
-    for shard in range(n_shards):
-        rack = shard // shards
-        region = tree.setdefault(f"region {rack // racks}", {})
-        region.setdefault(f"rack {rack}", {})[f"shard {shard}"] = shard
-    return tree
+def even_tree(n_shards: int, weights: dict[int, float] | None = None, racks: int = 2, shards: int = 2) -> Tree:
+    """``n_shards`` shards in racks of ``shards`` and regions of ``racks``, of weight 1 unless ``weights`` tells otherwise."""
+    leaves: Tree = [(shard, (weights or {}).get(shard, 1.0)) for shard in range(n_shards)]
+    in_racks = [leaves[i : i + shards] for i in range(0, n_shards, shards)]
+    return [in_racks[i : i + racks] for i in range(0, len(in_racks), racks)]
 
 
-def grown_tree(tree: Tree, shard: int) -> Tree:
-    """``tree`` with one more shard, in a region and a rack of its own."""
-    return tree | {f"region of shard {shard}": {f"rack of shard {shard}": {f"shard {shard}": shard}}}
+def scaled(tree: Tree | Shard, factor: float) -> Tree | Shard:
+    """``tree`` with the weights of all its shards times ``factor``."""
+    return [scaled(child, factor) for child in tree] if isinstance(tree, list) else (tree[0], tree[1] * factor)
 
 
-def weight(tree: Tree | int) -> int:
-    """Number of shards below a node."""
-    return sum(map(weight, tree.values())) if isinstance(tree, dict) else 1
-
-
-def shard_of(key: str, tree: Tree | int) -> Column:
+def shard_of(key: str, tree: Tree) -> Column:
     """The shard that the column ``key`` descends to; rows with a null key share one shard."""
-    if isinstance(tree, int):
-        return F.lit(tree)
-    if len(tree) == 1:
-        return shard_of(key, next(iter(tree.values())))
-    draws = {name: _draw(key, name) / weight(child) for name, child in tree.items()}
-    highest = F.greatest(*draws.values())
-    chosen = F.when(F.lit(False), F.lit(0))
-    for name, child in tree.items():
-        chosen = chosen.when(draws[name] == highest, shard_of(key, child))
-    return chosen
+    return _best(key, tree)["shard"]
 
 
-def _draw(key: str, name: str) -> Column:
-    """Logarithm of a number between 0 and 1 that key and name fix."""
-    return F.log((F.shiftrightunsigned(F.xxhash64(key, F.lit(name)), 11) + 0.5) / float(1 << 53))
+def _best(key: str, node: Tree | Shard) -> Column:
+    """The highest draw below a node and the shard that made it."""
+    if isinstance(node, list):
+        return F.greatest(*(_best(key, child) for child in node)) if len(node) > 1 else _best(key, node[0])
+    shard, weight = node
+    if weight <= 0:
+        raise ValueError(f"shard {shard} has weight {weight}; leave it out instead")
+    # The logarithm of a number between 0 and 1 that key and shard fix.
+    draw = F.log((F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 11) + 0.5) / float(1 << 53))
+    return F.struct((draw / weight).alias("draw"), F.lit(shard).alias("shard"))
 
 
-def assign_shards(docs: DataFrame, n_shards: int) -> DataFrame:
+def assign_shards(docs: DataFrame, n_shards: int, weights: dict[int, float] | None = None) -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot, grown_shard) for each row of ``docs`` (doc_id, text).
 
     ``size`` is the text's UTF-8 bytes plus 1, ``grown_shard`` the place with one more shard.
@@ -66,14 +57,13 @@ def assign_shards(docs: DataFrame, n_shards: int) -> DataFrame:
     buckets of some ten thousand, numbered there, and moved up by the rows of earlier
     buckets, so that no task holds a whole shard.  A null text has size 1 and no checksum.
     """
-    tree = even_tree(n_shards)
     n_buckets = max(1, docs.count() // _BUCKET_ROWS)
     rows = docs.select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("bigint").alias("size"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
-        shard_of("doc_id", tree).alias("shard"),
-        shard_of("doc_id", grown_tree(tree, n_shards)).alias("grown_shard"),
+        shard_of("doc_id", even_tree(n_shards, weights)).alias("shard"),
+        shard_of("doc_id", even_tree(n_shards + 1, weights)).alias("grown_shard"),
         # The row's place in the files parts even rows that are alike in everything.
         F.pmod(F.xxhash64("doc_id", F.monotonically_increasing_id()), F.lit(n_buckets)).alias("bucket"),
     )

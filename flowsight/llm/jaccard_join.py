@@ -9,9 +9,9 @@ must share at least one of.  Most documents have so many shingles of their own t
 enter no region at all, and those of a passage that many texts quote come last.
 
 Inside a region every member is compared with the pivots.  The region is finished when all
-members that were no pivots themselves are connected; else the outsiders become the next
-pivots, up to 64 times as many in each round, and only documents inside the triangle
-inequality's window are compared with them.  No link between groups can be missed, and a
+members that were no pivots themselves are connected.  Else a few members of its largest group
+are the next pivots, then the outsiders, up to 64 times as many in each round, and only documents
+inside the triangle inequality's window are compared with them.  No link between groups can be missed, and a
 region of many copies costs a few comparisons a member.
 
 Texts that share a passage and nothing else meet in many regions.  A short signature of each
@@ -37,6 +37,7 @@ from flowsight.session import discard, saved
 SHINGLE = 5
 PERCENT = 80
 _KEYS_PER_BYTE = 0.18
+_FIRST_PIVOTS = 8
 _MORE_PIVOTS = 64
 _PARITY_BITS = 10
 _SIZES_ALIKE = f"{PERCENT} * greatest({{0}}, {{1}}) <= 100 * least({{0}}, {{1}})"
@@ -133,8 +134,11 @@ def _shingle_keys(block: pa.RecordBatch) -> np.ndarray:
 def _links(sets: DataFrame) -> DataFrame:
     """Enough links (a, b) between ``sets`` (id, n, regions, shingles, parity) to connect each group."""
     members = sets.select("id", "n", F.explode("regions").alias("region"))
-    regions = members.groupBy("region").agg(F.min(F.struct("id", "n")).alias("first"), F.count("*").alias("size"))
-    regions = regions.filter("size > 1").select("region", F.col("first.id").alias("pivot"), F.col("first.n").alias("pivot_n"))
+    same = F.bit_xor(F.xxhash64("id")).alias("same")
+    regions = members.groupBy("region").agg(F.min(F.struct("id", "n")).alias("first"), F.count("*").alias("size"), same)
+    # Copies share many shingles that nobody else has; one region does for all with the same members.
+    regions = regions.filter("size > 1").groupBy("first", "size", "same").agg(F.min("region").alias("region"))
+    regions = regions.select("region", F.col("first.id").alias("pivot"), F.col("first.n").alias("pivot_n"))
     members = saved(members.join(regions, "region"), "regions")
     pairs = members.filter("id <> pivot").filter(_SIZES_ALIKE.format("n", "pivot_n")).select("id", "pivot").distinct()
     near = saved(_distances(pairs, sets), "distances")
@@ -142,9 +146,8 @@ def _links(sets: DataFrame) -> DataFrame:
     # Members too different in size from their pivot have no distance, and no window either.
     members = members.join(near.select("id", "pivot", "distance"), ["id", "pivot"], "left").drop("pivot_n")
     members = saved(members.withColumn("served", F.col("id") == F.col("pivot")), "regions")
-    wanted = 1
+    wanted = 0
     while True:
-        wanted *= _MORE_PIVOTS
         groups = connected_components(links)
         labelled = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
         main = (
@@ -157,10 +160,12 @@ def _links(sets: DataFrame) -> DataFrame:
         open_members = saved(labelled.join(main, "region"), "regions")
         if open_members.isEmpty():
             return links
-        outsiders = open_members.filter("not served and component <> main")
-        share = outsiders.groupBy("region").agg((F.lit(float(wanted)) / F.count("*")).alias("share"))
-        draw = F.pmod(F.xxhash64("id", "region", F.lit(wanted)), F.lit(1 << 20)) / float(1 << 20)
-        next_pivots = saved(outsiders.join(share, "region").filter(draw < F.col("share")), "pivots")
+        # A few more members of the largest group find most of the others; those left are pivots next.
+        able = open_members.filter(f"not served and component {'<>' if wanted else '='} main")
+        share = able.groupBy("region").agg((F.lit(float(wanted or _FIRST_PIVOTS)) / F.count("*")).alias("share"))
+        draw = F.pmod(F.xxhash64("id", F.lit(wanted)), F.lit(1 << 20)) / float(1 << 20)
+        next_pivots = saved(able.join(share, "region").filter(draw < F.col("share")), "pivots")
+        wanted = max(1, wanted) * _MORE_PIVOTS
         p, m = next_pivots.alias("p"), open_members.alias("m")
         pairs = p.join(m, "region").filter(
             "p.component <> m.component and coalesce(abs(p.distance - m.distance), 0) <= 0.2000001 and "

@@ -25,6 +25,21 @@ def test_growing_the_tree_moves_rows_only_to_the_new_shard(spark):
     assert got["shard"].value_counts().min() > 250
 
 
+def test_rows_move_only_where_shards_or_weights_change(spark):
+    trees = {f"s{n}": hash_tree.even_tree(n) for n in range(1, 21)}
+    trees["heavy_shard"] = hash_tree.even_tree(8, {5: 3.0})
+    trees["light_region"] = [hash_tree.scaled(trees["s8"][0], 0.5), *trees["s8"][1:]]
+    got = spark.range(4000).select(*[hash_tree.shard_of("id", tree).alias(name) for name, tree in trees.items()]).toPandas()
+    for n in range(1, 20):
+        old, new = got[f"s{n}"], got[f"s{n + 1}"]
+        assert set(new[old != new]) == {n} and set(new) == set(range(n + 1))
+    before, heavy, light = got["s8"], got["heavy_shard"], got["light_region"]
+    assert set(heavy[before != heavy]) == {5} and abs((heavy == 5).mean() - 0.3) < 0.04
+    moved = before != light
+    assert set(before[moved]) == set(range(4)) and set(light[moved]) == set(range(4, 8))
+    assert abs((light < 4).mean() - 1 / 3) < 0.04
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("a.com", "/x", "block"), ("b.a.com", "/x/y", "allow")], "host string, path string, verdict string")
     urls = ["http://A.com/x", "http://q.b.a.com/x/y?z", "http://b.a.com/x/", "http://aa.com/x", "http://a.com", "a.com/x", None, "http://a.com/x", "http://" + "s." * 3000 + "a.com/xx#f"]
