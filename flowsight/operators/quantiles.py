@@ -36,7 +36,7 @@ def exact_percentiles(
     keys = list(keys or [])
     base = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"), F.lit(1).cast("bigint").alias("_w"))
     cum = cumulative_by_value(base, "_v", ["_w"], keys)
-    n = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    n = cum.groupBy(*keys).agg(F.coalesce(F.max("_w_upto"), F.lit(0)).alias("n"))
     specs = []
     for name, p in probs.items():
         if method == "linear":

@@ -126,6 +126,12 @@ def standardise(raw: DataFrame, audit: bool = False) -> DataFrame:
     return out
 
 
+def row_hashes(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes, _h1 and _h2, that rows share only if they agree in ``columns``, nulls included."""
+    nulls = F.array(*[F.col(c).isNull() for c in columns])
+    return [F.xxhash64(F.lit(seed), nulls, *columns).alias(f"_h{seed}") for seed in (1, 2)]
+
+
 def flag_repeats(df: DataFrame, subset: list[str], key: str = "flow_id") -> DataFrame:
     """Flag repeats: ``is_duplicate`` within a split, ``in_both_splits`` for test rows found in training.
 
@@ -135,9 +141,7 @@ def flag_repeats(df: DataFrame, subset: list[str], key: str = "flow_id") -> Data
     Only two 64-bit hashes of each row are compared, which tell even 10^15 rows apart.  Whole rows
     move once, to meet the table of flagged keys; Spark broadcasts that table when it is small.
     """
-    nulls = F.array(*[F.col(c).isNull() for c in subset])
-    alike = [F.xxhash64(F.lit(seed), nulls, *subset).alias(f"_h{seed}") for seed in (1, 2)]
-    marks = df.select(F.col(key).alias("_key"), "split", *alike)
+    marks = df.select(F.col(key).alias("_key"), "split", *row_hashes(subset))
     first = lambda split: F.min(F.when(F.col("split") == split, F.col("_key"))).alias(f"_{split}")
     groups = marks.groupBy("_h1", "_h2").agg(first("train"), first("test"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
     in_test = F.col("split") == "test"

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from flowsight.functions import round_half_up, traffic_label
 from flowsight.operators.quantiles import exact_percentiles
 from flowsight.operators.stats import to_long
+from flowsight.plans.clean import FEATURE_COLS, row_hashes
+from flowsight.session import saved
 from flowsight.sources.flows import FLOW_NAMES
 
 DESCRIBE_COLS = ["dur", "sbytes", "dbytes", "spkts", "rate"]
@@ -16,19 +18,19 @@ HIST_COLS = ["dur", "sbytes", "dbytes", "rate"]
 
 def raw_profile(raw: DataFrame) -> DataFrame:
     """Long (metric, column_name, value): rows, nulls, in-split duplicates, split rows, attack share."""
-    cols = [c for c in FLOW_NAMES]
+    cols = FLOW_NAMES
     wide = raw.agg(
         F.count(F.lit(1)).alias("_rows"),
         F.avg("label").alias("_share"),
         *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in cols],
     )
+    wide = saved(wide, "profile")  # one row that four parts of the result read
     nulls = wide.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_null_{c}").cast("double").alias("value")) for c in cols])).alias("r")
     ).select("r.*")
     per_col = nulls.where(F.col("value") > 0).select(F.lit("nulls").alias("metric"), "column_name", "value")
     total_nulls = nulls.agg(F.sum("value").alias("value")).select(F.lit("nulls").alias("metric"), F.lit("").alias("column_name"), "value")
-    subset = [c for c in FLOW_NAMES if c != "id"] + ["split"]
-    distinct = raw.select(*subset).distinct().agg(F.count(F.lit(1)).alias("_d"))
+    distinct = raw.select(*row_hashes([*FEATURE_COLS, "split"])).distinct().agg(F.count(F.lit(1)).alias("_d"))
     dups = wide.crossJoin(distinct).select(
         F.lit("duplicates").alias("metric"), F.lit("").alias("column_name"), (F.col("_rows") - F.col("_d")).cast("double").alias("value")
     )
