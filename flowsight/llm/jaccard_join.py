@@ -40,7 +40,6 @@ _KEYS_PER_BYTE = 0.18
 _FIRST_PIVOTS = 8
 _MORE_PIVOTS = 64
 _PARITY_BITS = 10
-_SIZES_ALIKE = f"{PERCENT} * greatest({{0}}, {{1}}) <= 100 * least({{0}}, {{1}})"
 
 
 def near_duplicates(docs: DataFrame, most_sketch_bits: int = 29) -> DataFrame:
@@ -63,7 +62,7 @@ def near_duplicates(docs: DataFrame, most_sketch_bits: int = 29) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            sizes, keys, rare, sets, parities = [], [], [], [], []
+            sizes, keys, rare, sets, parities, shares = [], [], [], [], [], []
             for own in shingle_sets(block.column("text")):
                 sizes.append(len(own))
                 keys.append(blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
@@ -74,11 +73,13 @@ def near_duplicates(docs: DataFrame, most_sketch_bits: int = 29) -> DataFrame:
                 rare.append(region.view(np.int64) if len(region) else None)
                 sets.append(own.view(np.int64) if len(region) else None)
                 parities.append(_parity(own) if len(region) else None)
+                shares.append(len(own) - alone)
             longs = pa.list_(pa.int64())
             columns = [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), *(pa.array(x, longs) for x in (rare, sets, parities))]
-            yield pa.record_batch([block.column("doc_id"), *columns], ["doc_id", "n_shingles", "set_key", "regions", "shingles", "parity"])
+            names = ["doc_id", "n_shingles", "set_key", "regions", "shingles", "parity", "shared"]
+            yield pa.record_batch([block.column("doc_id"), *columns, pa.array(shares, pa.int64())], names)
 
-    schema = "doc_id bigint, n_shingles bigint, set_key binary, regions array<bigint>, shingles array<bigint>, parity array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, set_key binary, regions array<bigint>, shingles array<bigint>, parity array<bigint>, shared bigint"
     described = saved(texts.mapInArrow(describe, schema), "shingle-sets")
     shared.destroy()
     sized = saved(described.select("doc_id", "n_shingles", "set_key"), "set-sizes")
@@ -89,6 +90,7 @@ def near_duplicates(docs: DataFrame, most_sketch_bits: int = 29) -> DataFrame:
         F.any_value("regions").alias("regions"),
         F.any_value("shingles").alias("shingles"),
         F.any_value("parity").alias("parity"),
+        F.any_value("shared").alias("shared"),
     )
     distinct = saved(distinct.drop("set_key"), "distinct-sets")
     discard(described)
@@ -132,19 +134,20 @@ def _shingle_keys(block: pa.RecordBatch) -> np.ndarray:
 
 
 def _links(sets: DataFrame) -> DataFrame:
-    """Enough links (a, b) between ``sets`` (id, n, regions, shingles, parity) to connect each group."""
-    members = sets.select("id", "n", F.explode("regions").alias("region"))
-    same = F.bit_xor(F.xxhash64("id")).alias("same")
-    regions = members.groupBy("region").agg(F.min(F.struct("id", "n")).alias("first"), F.count("*").alias("size"), same)
+    """Enough links (a, b) between ``sets`` (id, n, shared, regions, shingles, parity) to connect each group."""
+    listed = saved(sets.select("id", F.explode("regions").alias("region")), "listed")
+    regions = listed.groupBy("region").agg(F.min("id").alias("pivot"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("same"))
+    sizes = sets.select("id", "n", "shared")
     # Copies share many shingles that nobody else has; one region does for all with the same members.
-    regions = regions.filter("size > 1").groupBy("first", "size", "same").agg(F.min("region").alias("region"))
-    regions = regions.select("region", F.col("first.id").alias("pivot"), F.col("first.n").alias("pivot_n"))
-    members = saved(members.join(regions, "region"), "regions")
-    pairs = members.filter("id <> pivot").filter(_SIZES_ALIKE.format("n", "pivot_n")).select("id", "pivot").distinct()
+    regions = regions.filter("size > 1").groupBy("pivot", "size", "same").agg(F.min("region").alias("region"))
+    members = listed.join(regions.select("region", "pivot"), "region").join(sizes, "id")
+    members = saved(members.join(sizes.toDF("pivot", "pivot_n", "pivot_shared"), "pivot"), "regions")
+    discard(listed)
+    pairs = members.filter("id <> pivot").filter(_may_link("", "pivot_")).select("id", "pivot").distinct()
     near = saved(_distances(pairs, sets), "distances")
     links = near.filter("near").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
-    # Members too different in size from their pivot have no distance, and no window either.
-    members = members.join(near.select("id", "pivot", "distance"), ["id", "pivot"], "left").drop("pivot_n")
+    # Members that cannot link with their pivot have no distance, and no window either.
+    members = members.join(near.select("id", "pivot", "distance"), ["id", "pivot"], "left").drop("pivot_n", "pivot_shared")
     members = saved(members.withColumn("served", F.col("id") == F.col("pivot")), "regions")
     wanted = 0
     while True:
@@ -157,7 +160,11 @@ def _links(sets: DataFrame) -> DataFrame:
             .filter("low < high")
             .select("region", "main")
         )
-        open_members = saved(labelled.join(main, "region"), "regions")
+        # Copies meet in many regions: those with one pivot and one largest group become one.
+        merged = labelled.join(main, "region").groupBy(F.xxhash64("main", "pivot").alias("region"), "main", "pivot", "id")
+        same_in_all = [F.min(c).alias(c) for c in ("n", "shared", "distance", "component")]
+        merged = merged.agg(*same_in_all, F.bool_and("served").alias("served"))
+        open_members = saved(merged.join(sets.select("id", "parity"), "id"), "regions")
         if open_members.isEmpty():
             return links
         # A few more members of the largest group find most of the others; those left are pivots next.
@@ -167,27 +174,28 @@ def _links(sets: DataFrame) -> DataFrame:
         next_pivots = saved(able.join(share, "region").filter(draw < F.col("share")), "pivots")
         wanted = max(1, wanted) * _MORE_PIVOTS
         p, m = next_pivots.alias("p"), open_members.alias("m")
-        pairs = p.join(m, "region").filter(
-            "p.component <> m.component and coalesce(abs(p.distance - m.distance), 0) <= 0.2000001 and "
-            + _SIZES_ALIKE.format("p.n", "m.n")
-        )
+        in_window = "p.component <> m.component and coalesce(abs(p.distance - m.distance), 0) <= 0.2000001"
+        pairs = p.join(m, "region").filter(f"{in_window} and {_may_link('p.', 'm.')} and {_signatures_alike('p.', 'm.')}")
         pairs = pairs.select(F.col("m.id").alias("id"), F.col("p.id").alias("pivot")).distinct()
-        found = _distances(_maybe_near(pairs, sets), sets).filter("near").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
+        found = _distances(pairs, sets).filter("near").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
         links = saved(links.union(found), "links")
         served = next_pivots.select("id", "region", F.lit(True).alias("now"))
-        members = open_members.drop("component", "main").join(served, ["id", "region"], "left")
+        members = open_members.drop("component", "main", "parity").join(served, ["id", "region"], "left")
         members = saved(members.withColumn("served", F.col("served") | F.col("now").isNotNull()).drop("now"), "regions")
 
 
-def _maybe_near(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (id, pivot) without those whose signatures already differ too much for a link."""
-    a = sets.select("id", "n", F.col("parity").alias("x"))
-    b = sets.select(F.col("id").alias("pivot"), F.col("n").alias("m"), F.col("parity").alias("y"))
-    cells = F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    differ = F.aggregate(cells, F.lit(0), lambda total, bits: total + bits)
-    # Sets of n and m shingles that differ in d have a similarity of (n + m - d) / (n + m + d).
-    alike = (100 + PERCENT) * differ <= (100 - PERCENT) * (F.col("n") + F.col("m"))
-    return pairs.join(a, "id").join(b, "pivot").filter(alike).select("id", "pivot")
+def _may_link(a: str, b: str) -> str:
+    """Whether two sets can be similar enough, by their sizes ``n`` and how many of their shingles others may share."""
+    return f"{100 + PERCENT} * least({a}shared, {b}shared) >= {PERCENT} * ({a}n + {b}n)"
+
+
+def _signatures_alike(a: str, b: str) -> str:
+    """Whether two signatures differ in no more cells than sets that link can differ in shingles.
+
+    Sets of n and m shingles that differ in d have a similarity of (n + m - d) / (n + m + d).
+    """
+    cells = f"zip_with({a}parity, {b}parity, (x, y) -> bit_count(x ^ y))"
+    return f"{100 + PERCENT} * aggregate({cells}, 0, (total, bits) -> total + bits) <= {100 - PERCENT} * ({a}n + {b}n)"
 
 
 def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
