@@ -49,11 +49,15 @@ def hourly_attack_trend(flows: DataFrame) -> DataFrame:
     )
 
 
-def approx_peers_per_host(flows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per source address: exact flows and a HyperLogLog++ estimate of distinct destinations."""
+def approx_peers_per_host(flows: DataFrame, log_cells: int = 14) -> DataFrame:
+    """Per source address: exact flows and an estimate of distinct destinations, within 1% or so.
+
+    The sketches list the values of hosts with few peers, and take 2^``log_cells`` cells for busy
+    ones only.
+    """
     return flows.groupBy("srcip").agg(
         F.count(F.lit(1)).alias("flows"),
-        F.approx_count_distinct("dstip", rsd).cast("bigint").alias("approx_peers"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("dstip", log_cells)), F.lit(0)).cast("bigint").alias("approx_peers"),
     )
 
 

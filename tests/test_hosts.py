@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from flowsight.plans.drift import feature_drift
-from flowsight.plans.hosts import host_incidents, port_scan_hosts
+from flowsight.plans.hosts import approx_peers_per_host, host_incidents, port_scan_hosts
 
 START = datetime(2026, 3, 2)
 HOUR = timedelta(hours=1)
@@ -84,3 +84,14 @@ def test_drift_of_equal_disjoint_and_missing_values(spark):
         "same": ("numeric", 0.0), "apart": ("numeric", 1.0), "gone": ("numeric", None),
         "proto": ("text", pytest.approx(0.25)), "service": ("text", 1.0), "state": ("text", None),
     }
+
+
+def test_estimated_peers(spark):
+    """A busy host with 30,000 peers, one of them often, and quiet ones."""
+    flows = spark.range(60_000).selectExpr("'busy' AS srcip", "concat('p', id % 30000) AS dstip")
+    flows = flows.unionAll(spark.range(90).selectExpr("concat('q', id % 9) AS srcip", "concat('p', id % 45) AS dstip"))
+    flows = flows.unionAll(spark.createDataFrame([("none", None)], "srcip string, dstip string"))
+    got = {r["srcip"]: (r["flows"], r["approx_peers"]) for r in approx_peers_per_host(flows).collect()}
+    flows_of_busy, peers = got.pop("busy")
+    assert flows_of_busy == 60_000 and abs(peers / 30_000 - 1) < 0.03
+    assert got == {f"q{i}": (10, 5) for i in range(9)} | {"none": (1, 0)}
