@@ -42,7 +42,7 @@ _MORE_PIVOTS = 64
 _PARITY_BITS = 10
 
 
-def near_duplicates(docs: DataFrame, most_sketch_bits: int = 29) -> DataFrame:
+def near_duplicates(docs: DataFrame, most_sketch_bits: int = 28) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of ``docs`` (doc_id bigint, text).
 
     Letters A-Z count as a-z.  A text with fewer than five words is one shingle; a null or
@@ -56,7 +56,7 @@ def near_duplicates(docs: DataFrame, most_sketch_bits: int = 29) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     known = texts.filter("text is not null and doc_id is not null")
-    sketch = build_sketch(known.select("text"), _shingle_keys, sketch_bits(known, _KEYS_PER_BYTE, most_sketch_bits), depth=1, most=COMMON)
+    sketch = build_sketch(known.select("text"), _shingle_keys, sketch_bits(known, _KEYS_PER_BYTE, most_sketch_bits), depth=1, most=COMMON, flush=2_000_000)
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
     del sketch
 

@@ -60,13 +60,13 @@ def sketch_bits(df: DataFrame, keys_per_byte: float, most: int) -> int:
     return min(most, max(SLICE_BITS, math.ceil(math.log2(8 * size * keys_per_byte + 1))))
 
 
-def build_sketch(df: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], bits: int, depth: int = 2, most: int = 2) -> RepeatSketch:
+def build_sketch(df: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], bits: int, depth: int = 2, most: int = 2, flush: int = _FLUSH) -> RepeatSketch:
     """Count the keys that ``keys_of`` finds in each block of ``df`` (text, any others).
 
     ``depth`` is 1 or 2.  The result has depth * 2^(bits - 3) bytes whatever the size of the table, so it can be sent to
     every worker.  A table with more keys than cells only lets more single keys pass.
     ``most`` is how often a task tells of a key in the same cell: 2 to find repeated keys, ``COMMON``
-    to tell common ones as well.
+    to tell common ones as well.  A task holds about ``flush`` keys at a time.
     """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +74,7 @@ def build_sketch(df: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray],
         for block in text_blocks(batches):
             kept.append(keys_of(block))
             n += len(kept[-1])
-            if n >= _FLUSH:
+            if n >= flush:
                 yield _occupied(np.concatenate(kept), bits, depth, most)
                 kept, n = [], 0
         if n:
