@@ -11,7 +11,6 @@ batch under its id, and the final read keeps one row per flow.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowsight.plans.risk import RISK_COLS, score_joined
 from flowsight.streaming.sinks import append_batches, run_available
