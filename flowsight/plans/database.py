@@ -8,10 +8,14 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsight.plans.clean import row_hashes
 from flowsight.plans.queries import segment_summary
 from flowsight.session import saved
 from flowsight.sources.tables import reconcile, write_table
 
+# Keys that are sent to every worker.
+_FEW_KEYS = 200_000
+
 
 def check_constraints(flows: DataFrame, attack_types: DataFrame) -> DataFrame:
     """Violations of the declared constraints, one row per constraint, from two aggregations.
@@ -66,22 +70,36 @@ def merge_into(target: str, updates: DataFrame, keys: list[str], buckets: int =
     bucket is some hundred MB.  A merge reads the buckets that its keys fall into and rewrites
     those where a row really changes, so merging the same rows again writes nothing.  New
     buckets go to a folder ``v=<n>`` of their own: a failed merge leaves the table as it was.
+
+    Rows are compared by their keys and two 64-bit hashes.  Whole stored rows move only if more than
+    ``_FEW_KEYS`` of them are replaced; else each task copies the buckets that it reads.
     """
     spark = updates.sparkSession
     folder, buckets, current = _buckets(spark, target, buckets)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int").alias("bucket")
-    incoming = saved(updates.dropDuplicates(keys).select("*", bucket), "incoming")
+    at, values = ["bucket", *keys], [c for c in updates.columns if c not in keys]
+    together = updates.select("*", bucket).repartition("bucket")  # so that few tasks write to a bucket
+    incoming = saved(together.dropDuplicates(at), "incoming")
     asked = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
     stored = _read_buckets(spark, current, asked, incoming)
 
-    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in updates.columns if c not in keys]
-    at = [F.col(f"new.{c}") == F.col(f"old.{c}") for c in ["bucket", *keys]]
-    changed = saved(incoming.alias("new").join(stored.alias("old"), reduce(and_, at + same), "left_anti"), "changed")
+    changed = incoming
+    if any(b in current for b in asked):
+        hashed = lambda df: df.select(*at, *row_hashes(values))
+        new = saved(hashed(incoming).join(hashed(stored), [*at, "_h1", "_h2"], "left_anti").select(*at), "new")
+        if new.count() < incoming.count():
+            same = [F.col(f"i.{c}").eqNullSafe(F.col(f"n.{c}")) for c in at]
+            changed = saved(incoming.alias("i").join(new.alias("n"), reduce(and_, same), "left_semi"), "changed").hint("rebalance", "bucket")
     hit = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
     if hit:
-        kept = stored.where(F.col("bucket").isin(hit)).join(changed.select("bucket", *keys), ["bucket", *keys], "left_anti")
+        kept = stored.where(F.col("bucket").isin(hit))
+        replaced = saved(kept.select(*at).join(changed.select(*at), at, "left_semi"), "replaced")
+        if replaced.count() <= _FEW_KEYS:
+            kept = kept.join(F.broadcast(replaced), at, "left_anti")
+        else:
+            kept = kept.join(replaced, at, "left_anti").hint("rebalance", "bucket")
         version = 1 + max((v for v, _ in current.values()), default=-1)
-        rows = kept.select(*incoming.columns).unionByName(changed).hint("rebalance", "bucket")
+        rows = kept.select(*incoming.columns).unionByName(changed)
         rows.write.partitionBy("bucket").parquet(f"{folder}/v={version}")
     return read_merged(spark, target, updates)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from flowsight.plans import database
 from flowsight.plans.database import merge_into, read_merged
 
 SCHEMA = "split string, id long, bytes double, note string"
@@ -33,3 +34,13 @@ def test_merges_rewrite_only_what_changes(spark, tmp_path):
 
 def test_merging_nothing_into_nothing(spark, tmp_path):
     assert merge_into(str(tmp_path / "none"), spark.createDataFrame([], SCHEMA), ["split", "id"]).count() == 0
+
+
+def test_many_and_few_replaced_keys_merge_alike(spark, tmp_path, monkeypatch):
+    rows = lambda ids, note: spark.createDataFrame([("train", i, 1.0 * i, note) for i in ids], SCHEMA)
+    for few in (0, 1000):
+        monkeypatch.setattr(database, "_FEW_KEYS", few)
+        target = str(tmp_path / str(few))
+        merge_into(target, rows(range(200), "old"), ["split", "id"], buckets=4)
+        got = merge_into(target, rows(range(150, 260), "new"), ["split", "id"])
+        assert sorted((r["id"], r["note"]) for r in got.collect()) == [(i, "old" if i < 150 else "new") for i in range(260)]
