@@ -13,11 +13,12 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsight.plans.patterns import numeric_feature_columns, skewed_features
+from flowsight.session import discard, saved
 
 CATEGORICAL = ["proto", "service", "state"]
 # Port numbers and TCP base sequence numbers identify a connection rather than describe it.
@@ -54,7 +55,11 @@ class FeatureSpec:
 
 
 def fit_features(train: DataFrame, min_frequency: int = 100, relative_error: float = 1e-4) -> FeatureSpec:
-    """Learn log list, robust-scaling figures and frequent categories from ``train``."""
+    """Learn log list, robust-scaling figures and frequent categories from ``train``.
+
+    The columns needed are stored once, so that cleaning is not repeated for each figure.
+    """
+    train = saved(train.select(*numeric_feature_columns(train), *CATEGORICAL), "feature_columns")
     numeric = model_numeric_columns(train)
     skew = skewed_features(train.withColumn("split", F.lit("train"))).where("log_transform").select("column_name")
     logged = sorted(r[0] for r in skew.collect() if r[0] in numeric)
@@ -67,18 +72,28 @@ def fit_features(train: DataFrame, min_frequency: int = 100, relative_error: flo
         median[c] = float(q[1] or 0.0)
         spread = float((q[2] or 0.0) - (q[0] or 0.0))
         iqr[c] = spread if spread > 0 else 1.0
-    frequent = {}
-    for c in CATEGORICAL:
-        vals = train.groupBy(c).count().where(F.col("count") >= min_frequency).select(c)
-        n = vals.count()
-        if n > MAX_FREQUENT_VALUES:
-            raise ValueError(f"{c} has {n} frequent values; too many for a one-hot encoding")
-        frequent[c] = sorted(r[0] for r in vals.collect() if r[0] is not None)
-    spec = FeatureSpec(numeric, logged, median, iqr, frequent)
-    spec.encoder = _encoder(spec).fit(_project(train, spec, keep=[]))
+    counts = _frequent_values(train, min_frequency)
+    spec = FeatureSpec(numeric, logged, median, iqr, {c: sorted(counts[c]) for c in CATEGORICAL})
+    total = train.count()
+    labels = {c: sorted({*counts[c], *([RARE] if sum(counts[c].values()) < total else [])}) for c in CATEGORICAL}
+    spec.encoder = _encoder(spec, labels).fit(_project(train, spec, keep=[]))
+    discard(train)
     return spec
 
 
+def _frequent_values(train: DataFrame, min_frequency: int) -> dict[str, dict[str, int]]:
+    """Rows of each frequent value, for every categorical column; one job counts them all."""
+    values = train.select(*CATEGORICAL).unpivot([], CATEGORICAL, "column", "value").where("value is not null")
+    frequent = values.groupBy("column", "value").count().where(F.col("count") >= min_frequency)
+    found = {c: {} for c in CATEGORICAL}
+    for column, value, n in frequent.limit(len(CATEGORICAL) * MAX_FREQUENT_VALUES + 1).collect():
+        found[column][value] = n
+    for c, counts in found.items():
+        if len(counts) > MAX_FREQUENT_VALUES:
+            raise ValueError(f"{c} has more than {MAX_FREQUENT_VALUES} frequent values; too many for a one-hot encoding")
+    return found
+
+
 def _log(c: str, logged: list[str]) -> F.Column:
     x = F.col(c).cast("double")
     return (F.log1p(x) if c in logged else x).alias(c)
@@ -96,9 +111,10 @@ def _project(df: DataFrame, spec: FeatureSpec, keep: list[str]) -> DataFrame:
     return df.select(*keep, *num, *cat)
 
 
-def _encoder(spec: FeatureSpec) -> Pipeline:
+def _encoder(spec: FeatureSpec, labels: dict[str, list[str]]) -> Pipeline:
+    """One slot for each of the ``labels`` of a column and one for values unseen; fitting reads no rows."""
     idx = [
-        StringIndexer(inputCol=f"{c}_cat", outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
+        StringIndexerModel.from_labels(labels[c], inputCol=f"{c}_cat", outputCol=f"{c}_idx", handleInvalid="keep")
         for c in CATEGORICAL
     ]
     ohe = OneHotEncoder(
