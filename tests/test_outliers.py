@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from flowsight import jobs
 from flowsight.ml.outliers import outlier_scores
 from flowsight.operators import neighbours
+from flowsight.session import checkpoint_dir
 
 
 def made_up_vectors(n, seed):
@@ -48,6 +51,20 @@ def test_neighbours_equal_all_pairs(spark, monkeypatch):
         assert np.allclose(np.repeat(mine["distance"], mine["n"])[:20], expected)
 
 
+def test_batches_leave_only_what_they_found(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_BATCH_ROWS", 60, raising=False)
+    points, asked = made_up_vectors(400, 6), made_up_vectors(150, 7)
+    queries = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(asked)], "query long, v array<double>")
+    stored = lambda: {p.name for p in Path(checkpoint_dir(spark), "flowsight").glob("*")}
+    before = stored()
+    got = neighbours.nearest_neighbours(queries, _frame(spark, points, True), 10).toPandas()
+    assert {name.split("-")[0] for name in stored() - before} == {"found"}
+    exact = np.sort(np.sqrt(((asked[:, None] - points) ** 2).sum(axis=2)), axis=1)[:, :10]
+    for i, mine in got.sort_values("distance").groupby("query"):
+        assert np.allclose(np.repeat(mine["distance"], mine["n"])[:10], exact[i])
+    assert got["query"].nunique() == 150
+
+
 def test_slack_misses_few_neighbours(spark):
     points = np.random.default_rng(5).normal(size=(3000, 12)).round(3)
     queries = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(points[:200] + 0.01)], "query long, v array<double>")
