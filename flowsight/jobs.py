cleaning_summary_by_split: store repeat flags apart from the rows

Symptom: Summing quality flags shuffled 24 MB for 1.02 million flows, but 1,087 MB for four times as many.
Evidence: Once the flagged keys were too many to broadcast, all columns of every flow were shuffled and sorted to receive two flags, and the files were read three times for it.
Fix: Clean rows and the flags of repeated rows are persisted apart; a job joins only the columns it reads. The flow database, which stores whole rows, keeps its table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1189 -> 826 s, shuffle 2.74 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 7.62 GB, longest task 19 -> 33 s, peak JVM execution memory of a task 237 -> 139 MB; at 6 GB of input CPU 4284 -> 2512 s, shuffle 16.37 -> 3.45 GB, spill 0.00 -> 0.45 GB, read 29.35 -> 45.69 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 306 -> 487 MB; with hot keys, at 1 GB of input CPU 949 -> 744 s, shuffle 2.73 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 7.61 GB, longest task 18 -> 32 s, peak JVM execution memory of a task 236 -> 105 MB.

@@ -49,9 +49,23 @@ def raw_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_raw_dir(spark, data_dir, keep_position=True)
 
 
-def flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean fact table of a data folder (built once per session)."""
-    return _cached(spark, data_dir, "clean", lambda: C.clean_flows(raw_flows(spark, data_dir)))
+def flows(spark: SparkSession, data_dir: str, whole: bool = False) -> DataFrame:
+    """The clean fact table of a data folder (built once per session).
+
+    Its rows and the flags of repeated rows are persisted apart: a job that sums flags joins the
+    few columns it reads, and no whole row moves.  Jobs that store every column ask for the
+    ``whole`` table, persisted with the flags in place.
+    """
+    if whole:
+        return _cached(spark, data_dir, "clean", lambda: C.clean_flows(raw_flows(spark, data_dir)))
+    rows = _cached(spark, data_dir, "rows", lambda: C.clean_flows(raw_flows(spark, data_dir), repeats=False))
+
+    def find_repeats() -> DataFrame:
+        rows.count()  # stores the rows; else the two sides of the search would each clean them at the same time
+        return C.find_repeats(rows, C.FEATURE_COLS)
+
+    repeats = _cached(spark, data_dir, "repeats", find_repeats)
+    return C.flag_repeats(rows, C.FEATURE_COLS, found=repeats).select(*C.CLEAN_COLS)
 
 
 def traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,7 +315,7 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_flow_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three tables, replacing those of an earlier call, and reconcile."""
-    return DB.build_flow_database(flows(spark, data_dir), dim(spark, data_dir), table_path_of_run(spark, "flow_db"))
+    return DB.build_flow_database(flows(spark, data_dir, whole=True), dim(spark, data_dir), table_path_of_run(spark, "flow_db"))
 
 
 def merge_flow_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:

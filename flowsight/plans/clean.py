@@ -134,14 +134,10 @@ def row_hashes(columns: list[str]) -> list[Column]:
     return [F.xxhash64(F.lit(seed), nulls, *columns).alias(f"_h{seed}") for seed in (1, 2)]
 
 
-def flag_repeats(df: DataFrame, subset: list[str], key: str = "flow_id") -> DataFrame:
-    """Flag repeats: ``is_duplicate`` within a split, ``in_both_splits`` for test rows found in training.
-
-    Rows are the same if they agree in ``subset``, nulls included.  All but the one with the
-    lowest ``key`` (unique) of a split are duplicates.
+def find_repeats(df: DataFrame, subset: list[str], key: str = "flow_id") -> DataFrame:
+    """Keys of repeated rows, as ``_key``, with the flags that ``flag_repeats`` explains.
 
-    Only two 64-bit hashes of each row are compared, which tell even 10^15 rows apart.  Whole rows
-    move once, to meet the table of flagged keys; Spark broadcasts that table when it is small.
+    Only two 64-bit hashes of each row are compared, which tell even 10^15 rows apart.
     """
     marks = df.select(F.col(key).alias("_key"), "split", *row_hashes(subset))
     first = lambda split: F.min(F.when(F.col("split") == split, F.col("_key"))).alias(f"_{split}")
@@ -150,7 +146,19 @@ def flag_repeats(df: DataFrame, subset: list[str], key: str = "flow_id") -> Data
     repeated = (F.col("_key") != F.when(in_test, F.col("_test")).otherwise(F.col("_train"))).cast("int")
     seen = (in_test & F.col("_train").isNotNull()).cast("int")
     flagged = marks.join(groups, ["_h1", "_h2"]).select("_key", repeated.alias("is_duplicate"), seen.alias("in_both_splits"))
-    flagged = flagged.where("is_duplicate + in_both_splits > 0")
+    return flagged.where("is_duplicate + in_both_splits > 0")
+
+
+def flag_repeats(df: DataFrame, subset: list[str], key: str = "flow_id", found: DataFrame | None = None) -> DataFrame:
+    """Flag repeats: ``is_duplicate`` within a split, ``in_both_splits`` for test rows found in training.
+
+    Rows are the same if they agree in ``subset``, nulls included.  All but the one with the
+    lowest ``key`` (unique) of a split are duplicates.
+
+    Rows move once, with the columns that are read later, to meet the table of flagged keys
+    (``found``, if ``find_repeats`` has made it before); Spark broadcasts that table when it is small.
+    """
+    flagged = found if found is not None else find_repeats(df, subset, key)
     joined = df.join(flagged, F.col(key) == F.col("_key"), "left").drop("_key")
     return joined.fillna(0, ["is_duplicate", "in_both_splits"])
 
