@@ -56,3 +56,24 @@ def test_summing_flags_moves_no_whole_rows(spark, odd_dir):
 def test_summary_of_no_flows(spark, empty_dir):
     assert jobs.cleaning_summary_by_split(spark, empty_dir).count() == 0
     assert {r["affected"] for r in jobs.cleaning_report(spark, empty_dir).collect()} == {0}
+
+
+def test_negative_values_beside_missing_ones(spark):
+    nan = float("nan")
+    flows = [_flow(dur=nan, sport=-1), _flow(dur=-0.5), _flow(dur=nan), _flow(dur=-0.0, sbytes=0), _flow(id=-7, label=-1), _flow(sport=2**62, rate=-1e-300)]
+    got = C.standardise(spark.createDataFrame(flows, FLOW_SCHEMA)).select("flag_negative")
+    assert [r[0] for r in got.collect()] == [1, 1, 0, 0, 0, 1]
+
+
+def test_cleaning_code_is_short_enough_to_be_compiled(spark, odd_dir):
+    """Java only interprets methods of over 8,000 bytes, which takes several times the CPU time."""
+    clean = C.clean_flows(jobs.raw_flows(spark, odd_dir), repeats=False).where("flow_id > 0")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = clean._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    stages = debug.codegenStringSeq(plan)
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert sizes and max(sizes) <= 8000
