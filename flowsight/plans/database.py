@@ -71,33 +71,41 @@ def merge_into(target: str, updates: DataFrame, keys: list[str], buckets: int =
     those where a row really changes, so merging the same rows again writes nothing.  New
     buckets go to a folder ``v=<n>`` of their own: a failed merge leaves the table as it was.
 
-    Rows are compared by their keys and two 64-bit hashes.  Whole stored rows move only if more than
+    Rows are compared by their keys and two 64-bit hashes, in one join that also tells which keys
+    are stored already.  The first merge has nothing to compare and writes its rows at once.  Whole stored rows move only if more than
     ``_FEW_KEYS`` of them are replaced; else each task copies the buckets that it reads.
     """
     spark = updates.sparkSession
     folder, buckets, current = _buckets(spark, target, buckets)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int").alias("bucket")
     at, values = ["bucket", *keys], [c for c in updates.columns if c not in keys]
-    together = updates.select("*", bucket).repartition("bucket")  # so that few tasks write to a bucket
-    incoming = saved(together.dropDuplicates(at), "incoming")
-    asked = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    stored = _read_buckets(spark, current, asked, incoming)
-
-    changed = incoming
-    if any(b in current for b in asked):
-        hashed = lambda df: df.select(*at, *row_hashes(values))
-        new = saved(hashed(incoming).join(hashed(stored), [*at, "_h1", "_h2"], "left_anti").select(*at), "new")
-        if new.count() < incoming.count():
+    together = updates.select("*", bucket).repartition("bucket").dropDuplicates(at)  # so that few tasks write to a bucket
+    if not current and not updates.isEmpty():
+        together.write.partitionBy("bucket").parquet(f"{folder}/v=0")
+        return read_merged(spark, target, updates)
+
+    incoming = saved(together, "incoming")
+    sizes = {r["bucket"]: r["count"] for r in incoming.groupBy("bucket").count().collect()}
+    kept = _read_buckets(spark, current, list(sizes), incoming)
+    hit, changed = list(sizes), incoming
+    if any(b in current for b in sizes):
+        hashed = lambda df, name: df.select(*at, F.struct(*row_hashes(values)).alias(name))
+        compared = hashed(incoming, "_new").join(hashed(kept, "_old"), at, "left").where("not _new <=> _old")
+        new = saved(compared.select(*at, F.col("_old").isNotNull().alias("_known")), "new")
+        count, known = new.agg(F.count(F.lit(1)), F.count_if("_known")).first()
+        if not count:
+            return read_merged(spark, target, updates)
+        if count < sum(sizes.values()):
             same = [F.col(f"i.{c}").eqNullSafe(F.col(f"n.{c}")) for c in at]
             changed = saved(incoming.alias("i").join(new.alias("n"), reduce(and_, same), "left_semi"), "changed").hint("rebalance", "bucket")
-    hit = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
-    if hit:
-        kept = stored.where(F.col("bucket").isin(hit))
-        replaced = saved(kept.select(*at).join(changed.select(*at), at, "left_semi"), "replaced")
-        if replaced.count() <= _FEW_KEYS:
-            kept = kept.join(F.broadcast(replaced), at, "left_anti")
-        else:
+            hit = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+        kept = kept.where(F.col("bucket").isin(hit))
+        replaced = new.where("_known").select(*at)
+        if known > _FEW_KEYS:
             kept = kept.join(replaced, at, "left_anti").hint("rebalance", "bucket")
+        elif known:
+            kept = kept.join(F.broadcast(replaced), at, "left_anti")
+    if hit:
         version = 1 + max((v for v, _ in current.values()), default=-1)
         rows = kept.select(*incoming.columns).unionByName(changed)
         rows.write.partitionBy("bucket").parquet(f"{folder}/v={version}")

@@ -44,3 +44,22 @@ def test_many_and_few_replaced_keys_merge_alike(spark, tmp_path, monkeypatch):
         merge_into(target, rows(range(200), "old"), ["split", "id"], buckets=4)
         got = merge_into(target, rows(range(150, 260), "new"), ["split", "id"])
         assert sorted((r["id"], r["note"]) for r in got.collect()) == [(i, "old" if i < 150 else "new") for i in range(260)]
+
+
+def test_rows_are_stored_in_between_only_to_be_compared(spark, tmp_path, monkeypatch):
+    names, saved = [], database.saved
+    monkeypatch.setattr(database, "saved", lambda df, name: names.append(name) or saved(df, name))
+    rows = spark.createDataFrame([("train", i, 1.0, "x") for i in range(20)], SCHEMA)
+    merge_into(str(tmp_path / "t"), rows, ["split", "id"], buckets=4)
+    assert names == []
+    assert merge_into(str(tmp_path / "t"), rows, ["split", "id"]).count() == 20
+    assert names == ["incoming", "new"]
+
+
+def test_missing_keys_never_match_stored_rows(spark, tmp_path):
+    target, keys = str(tmp_path / "t"), ["split", "id"]
+    merge = lambda *rows: sorted(map(str, (tuple(r) for r in merge_into(target, spark.createDataFrame(rows, SCHEMA), keys, buckets=2).collect())))
+    nothing = ("train", None, None, None)
+    assert merge() == []
+    assert merge(nothing, nothing, ("train", 1, 1.0, None)) == sorted(map(str, [nothing, ("train", 1, 1.0, None)]))
+    assert merge(nothing, ("train", 1, None, None)) == sorted(map(str, [nothing, nothing, ("train", 1, None, None)]))
